@@ -122,6 +122,17 @@ def longest_dry_spells(metrics: DataFrame) -> DataFrame:
     )
 
 
+def approx_anomaly_quantiles(metrics: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per city, approximate median and 90th percentile of the anomaly (rank error 1/accuracy)."""
+    q = F.percentile_approx("temp_anomaly", [0.5, 0.9], accuracy)
+    return (
+        metrics.filter(F.col("temp_anomaly").isNotNull())
+        .groupBy("city")
+        .agg(q.alias("_q"), F.count("temp_anomaly").alias("n_values"))
+        .select("city", F.col("_q")[0].alias("anomaly_p50"), F.col("_q")[1].alias("anomaly_p90"), "n_values")
+    )
+
+
 def dashboard_slice(metrics: DataFrame, cities: list[str], first: str, last: str) -> DataFrame:
     """Chart series for chosen cities and dates, filtered after the windows.
 
