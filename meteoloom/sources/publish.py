@@ -79,12 +79,21 @@ class Warehouse:
         self._switch(name, path, df, fmt, options)
         return self.table(name)
 
-    def _switch(self, name: str, path: str, df: DataFrame, fmt: str, options: dict) -> None:
+    def attach(self, name: str, path: str, schema, fmt: str = "parquet") -> DataFrame:
+        """Point table ``name`` at existing data (read-only use; nothing is copied)."""
+        self._switch(name, path, None, fmt, {}, schema)
+        return self.table(name)
+
+    def _switch(self, name: str, path: str, df, fmt: str, options: dict, schema=None) -> None:
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
         else:
             self.spark.catalog.createTable(
-                f"{self.database}.{name}", path=path, source=fmt, schema=df.schema, **options
+                f"{self.database}.{name}",
+                path=path,
+                source=fmt,
+                schema=schema if schema is not None else df.schema,
+                **options,
             )
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
