@@ -33,8 +33,12 @@ COOLER = "Cooler than normal"
 NEAR_NORMAL = "Near normal"
 
 
-def series_window(partition: str = "city", order: str = "weather_date") -> Window:
-    return Window.partitionBy(partition).orderBy(order)
+SERIES = ("city",)
+
+
+def series_window(by=SERIES, order: str = "weather_date") -> Window:
+    """Rows of one series (by default one city) in day order."""
+    return Window.partitionBy(*by).orderBy(order)
 
 
 def with_dry_flag(df: DataFrame, threshold: float = DRY_DAY_THRESHOLD_MM) -> DataFrame:
@@ -44,25 +48,25 @@ def with_dry_flag(df: DataFrame, threshold: float = DRY_DAY_THRESHOLD_MM) -> Dat
     )
 
 
-def moving_average_columns(col: str = "temperature_mean", sizes=MA_SIZES) -> list:
-    w = series_window()
+def moving_average_columns(col: str = "temperature_mean", sizes=MA_SIZES, by=SERIES) -> list:
+    w = series_window(by)
     return [
         round2(F.avg(col).over(w.rowsBetween(1 - n, Window.currentRow))).alias(f"temp_ma_{n}d")
         for n in sizes
     ]
 
 
-def rolling_total_columns(col: str = "precipitation_mm", sizes=RAIN_SIZES) -> list:
-    w = series_window()
+def rolling_total_columns(col: str = "precipitation_mm", sizes=RAIN_SIZES, by=SERIES) -> list:
+    w = series_window(by)
     return [
         round2(F.sum(col).over(w.rowsBetween(1 - n, Window.currentRow))).alias(f"rainfall_{n}d_mm")
         for n in sizes
     ]
 
 
-def baseline_columns(col: str = "temperature_mean", size: int = BASELINE_ROWS) -> list:
+def baseline_columns(col: str = "temperature_mean", size: int = BASELINE_ROWS, by=SERIES) -> list:
     """Mean, sample deviation and count of up to ``size`` earlier rows."""
-    frame = series_window().rowsBetween(-size, -1)
+    frame = series_window(by).rowsBetween(-size, -1)
     return [
         F.avg(col).over(frame).alias("baseline_mean"),
         F.stddev_samp(col).over(frame).alias("baseline_stddev"),
@@ -94,13 +98,13 @@ def anomaly_columns(min_rows: int = MIN_BASELINE_ROWS) -> list:
     ]
 
 
-def dry_spell_columns() -> list:
+def dry_spell_columns(by=SERIES) -> list:
     """Consecutive dry rows ending at each row; 0 on a wet row.
 
     ``_rn`` is the row's position in its city; the spell is the distance to
     the last wet row at or before it (0 when there was none).
     """
-    w = series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = series_window(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_wet = F.max(F.when(F.col("is_dry_day") == 0, F.col("_rn"))).over(w)
     return [
         F.when(F.col("is_dry_day") == 1, F.col("_rn") - F.coalesce(last_wet, F.lit(0)))
@@ -110,22 +114,28 @@ def dry_spell_columns() -> list:
     ]
 
 
-def with_windows(staged: DataFrame, threshold: float = DRY_DAY_THRESHOLD_MM) -> DataFrame:
+def with_windows(staged: DataFrame, threshold: float = DRY_DAY_THRESHOLD_MM, by=SERIES) -> DataFrame:
     """First window layer: everything computed straight off the ordered series."""
     flagged = with_dry_flag(staged, threshold)
     return flagged.select(
         "*",
-        *moving_average_columns(),
-        *baseline_columns(),
-        *rolling_total_columns(),
-        F.row_number().over(series_window()).alias("_rn"),
+        *moving_average_columns(by=by),
+        *baseline_columns(by=by),
+        *rolling_total_columns(by=by),
+        F.row_number().over(series_window(by)).alias("_rn"),
     )
 
 
-def daily_metrics(staged: DataFrame, threshold: float = DRY_DAY_THRESHOLD_MM) -> DataFrame:
-    """The 24-column metrics table, one row per staged row."""
-    layered = with_windows(staged, threshold)
+def daily_metrics(staged: DataFrame, threshold: float = DRY_DAY_THRESHOLD_MM, by=SERIES) -> DataFrame:
+    """The 24-column metrics table, one row per staged row.
+
+    ``by`` names the series: the city, or extra leading columns (such as an
+    as-of date) when several versions of each city are computed at once.
+    """
+    layered = with_windows(staged, threshold, by)
+    extra = [c for c in by if c != "city"]
     return layered.select(
+        *extra,
         "weather_id",
         "city",
         "latitude",
@@ -147,7 +157,7 @@ def daily_metrics(staged: DataFrame, threshold: float = DRY_DAY_THRESHOLD_MM) ->
         "rainfall_7d_mm",
         "rainfall_30d_mm",
         "is_dry_day",
-        *dry_spell_columns(),
+        *dry_spell_columns(by),
     )
 
 

@@ -38,10 +38,20 @@ def keep_latest(df: DataFrame, keys: list[str], order: str = "ingested_at") -> D
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def stage(raw: DataFrame) -> DataFrame:
-    """The staged view: usable, newest per (city, day), keyed, filled, renamed."""
-    latest = keep_latest(usable_rows(raw.select(*schemas.RAW_COLUMNS)), schemas.KEY)
-    return latest.select(
+def stage(raw: DataFrame, *extra: str) -> DataFrame:
+    """The staged view: usable, newest per (city, day), keyed, filled, renamed.
+
+    ``extra`` columns (such as an as-of date) lead the key, so several
+    versions of the raw table are staged at once.
+    """
+    latest = keep_latest(usable_rows(raw.select(*extra, *schemas.RAW_COLUMNS)), [*extra, *schemas.KEY])
+    return to_staged(latest, *extra)
+
+
+def to_staged(rows: DataFrame, *extra: str) -> DataFrame:
+    """Raw rows in staged form: id, filled mean, zero-filled precipitation, renamed wind."""
+    return rows.select(
+        *extra,
         weather_id().alias("weather_id"),
         "city",
         "latitude",

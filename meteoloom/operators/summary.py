@@ -34,25 +34,28 @@ def forecast(metrics: DataFrame) -> DataFrame:
     return metrics.filter(F.col("is_forecast") == F.lit(True))
 
 
-def latest_observed(metrics: DataFrame) -> DataFrame:
+SERIES = ("city",)
+
+
+def latest_observed(metrics: DataFrame, by=SERIES) -> DataFrame:
     """Each city's newest observed row with its headline metrics."""
-    picked = observed(metrics).groupBy("city").agg(
+    picked = observed(metrics).groupBy(*by).agg(
         F.max_by(F.struct(*[F.col(src).alias(dst) for dst, src in LATEST_FIELDS.items()]), F.col("weather_date")).alias("_l")
     )
-    return picked.select("city", *[F.col(f"_l.{dst}").alias(dst) for dst in LATEST_FIELDS])
+    return picked.select(*by, *[F.col(f"_l.{dst}").alias(dst) for dst in LATEST_FIELDS])
 
 
-def trailing_days(metrics: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
+def trailing_days(metrics: DataFrame, days: int = RECENT_DAYS, by=SERIES) -> DataFrame:
     """Observed rows within ``days`` calendar days up to the city's latest observed day."""
     obs = observed(metrics)
-    anchor = F.max("weather_date").over(Window.partitionBy("city"))
+    anchor = F.max("weather_date").over(Window.partitionBy(*by))
     return obs.withColumn("_anchor", anchor).filter(
         F.col("weather_date") > F.date_sub(F.col("_anchor"), days)
     )
 
 
-def recent_stats(metrics: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
-    return trailing_days(metrics, days).groupBy("city").agg(
+def recent_stats(metrics: DataFrame, days: int = RECENT_DAYS, by=SERIES) -> DataFrame:
+    return trailing_days(metrics, days, by).groupBy(*by).agg(
         round2(F.avg("temperature_mean")).alias("avg_temp_30d"),
         F.max("temperature_max").alias("max_temp_30d"),
         F.min("temperature_min").alias("min_temp_30d"),
@@ -62,21 +65,22 @@ def recent_stats(metrics: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
     )
 
 
-def forecast_outlook(metrics: DataFrame) -> DataFrame:
+def forecast_outlook(metrics: DataFrame, by=SERIES) -> DataFrame:
     """Over all forecast rows, with no date bound."""
-    return forecast(metrics).groupBy("city").agg(
+    return forecast(metrics).groupBy(*by).agg(
         round2(F.avg("temperature_mean")).alias("forecast_avg_temp"),
         F.max("temperature_max").alias("forecast_max_temp"),
         round2(F.sum("precipitation_mm")).alias("forecast_total_rain_mm"),
     )
 
 
-def location_summary(metrics: DataFrame) -> DataFrame:
+def location_summary(metrics: DataFrame, by=SERIES) -> DataFrame:
     """One row per city with an observed row; outlook columns NULL without forecasts."""
+    keys = list(by)
     return (
-        latest_observed(metrics)
-        .join(recent_stats(metrics), "city", "left")
-        .join(forecast_outlook(metrics), "city", "left")
+        latest_observed(metrics, by)
+        .join(recent_stats(metrics, by=by), keys, "left")
+        .join(forecast_outlook(metrics, by), keys, "left")
     )
 
 
