@@ -103,11 +103,21 @@ def upsert_loads(target: DataFrame, loads: DataFrame) -> DataFrame:
     return upsert(target, latest_per_key(loads))
 
 
-def load_audit(loads: DataFrame) -> DataFrame:
-    """Per load: rows landed, distinct rows, cities, forecast rows, missing means, date range."""
-    distinct = loads.select(*schemas.RAW_COLUMNS).groupBy(*schemas.RAW_COLUMNS).agg(
+def row_counts(loads: DataFrame) -> DataFrame:
+    """Each distinct row (NULL equal to NULL) with its number of copies, ``_n``."""
+    return loads.select(*schemas.RAW_COLUMNS).groupBy(*schemas.RAW_COLUMNS).agg(
         F.count(F.lit(1)).alias("_n")
     )
+
+
+def load_audit(loads: DataFrame) -> DataFrame:
+    """Per load: rows landed, distinct rows, cities, forecast rows, missing means, date range."""
+    return load_audit_from_counts(row_counts(loads))
+
+
+def load_audit_from_counts(counts: DataFrame) -> DataFrame:
+    """``load_audit`` from row counts that may list one row several times."""
+    distinct = counts.groupBy(*schemas.RAW_COLUMNS).agg(F.sum("_n").alias("_n"))
     return distinct.groupBy("ingested_at").agg(
         F.sum("_n").cast("bigint").alias("landed_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

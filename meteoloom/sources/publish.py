@@ -40,6 +40,13 @@ def workspace_root(spark: SparkSession) -> str:
     return root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def new_workspace(spark: SparkSession, job: str) -> "Warehouse":
     """A fresh namespace for one job run under the workspace root."""
     run = uuid.uuid4().hex[:12]
@@ -59,7 +66,7 @@ class Warehouse:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
