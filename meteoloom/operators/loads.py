@@ -63,17 +63,19 @@ def latest_per_key(loads: DataFrame, strict: bool = True) -> DataFrame:
         F.max_by(F.struct(F.col("ingested_at"), F.col("_v")), F.col("ingested_at")).alias("_b"),
         F.max(F.col("_conflict").cast("int")).alias("_any_conflict"),
     )
-    city = F.col("city")
+    # The guard sits on a value column: the key columns pass through untouched,
+    # so the result keeps its partitioning on the key for a following join.
+    loaded_at = F.col("_b.ingested_at")
     if strict:
-        city = fail_on_conflict(F.col("_any_conflict") == 1, city)
+        loaded_at = fail_on_conflict(F.col("_any_conflict") == 1, loaded_at)
     return best.select(
-        city.alias("city"),
+        "city",
         F.col("_b._v.latitude").alias("latitude"),
         F.col("_b._v.longitude").alias("longitude"),
         "weather_date",
         *[F.col(f"_b._v.{c}").alias(c) for c in schemas.RAW_MEASURES],
         F.col("_b._v.is_forecast").alias("is_forecast"),
-        F.col("_b.ingested_at").alias("ingested_at"),
+        loaded_at.alias("ingested_at"),
     )
 
 

@@ -44,7 +44,11 @@ def stage(raw: DataFrame, *extra: str) -> DataFrame:
     ``extra`` columns (such as an as-of date) lead the key, so several
     versions of the raw table are staged at once.
     """
-    latest = keep_latest(usable_rows(raw.select(*extra, *schemas.RAW_COLUMNS)), [*extra, *schemas.KEY])
+    usable = usable_rows(raw.select(*extra, *schemas.RAW_COLUMNS))
+    # One shuffle on the series serves both the per-key pick here and the
+    # per-city windows downstream; raw keys repeat rarely, so nothing is
+    # gained by reducing copies before it.
+    latest = keep_latest(usable.repartition(*extra, "city"), [*extra, *schemas.KEY])
     return to_staged(latest, *extra)
 
 

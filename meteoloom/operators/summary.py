@@ -1,8 +1,7 @@
 """Per-city summary of the metrics: latest observed day, last 30 days, outlook.
 
-All three parts are grouped by city. Computed over a metrics plan that is
-already partitioned by city they add no shuffle, and the two left joins are
-co-partitioned. The summary is anchored on each city's own latest observed
+All parts are grouped by city, so over a metrics plan that is already
+partitioned by city they add no shuffle. The summary is anchored on each city's own latest observed
 date, never on the clock, and rows with a NULL forecast flag belong to
 neither half.
 """
@@ -74,13 +73,52 @@ def forecast_outlook(metrics: DataFrame, by=SERIES) -> DataFrame:
     )
 
 
-def location_summary(metrics: DataFrame, by=SERIES) -> DataFrame:
-    """One row per city with an observed row; outlook columns NULL without forecasts."""
-    keys = list(by)
-    return (
-        latest_observed(metrics, by)
-        .join(recent_stats(metrics, by=by), keys, "left")
-        .join(forecast_outlook(metrics, by), keys, "left")
+def location_summary(metrics: DataFrame, by=SERIES, days: int = RECENT_DAYS) -> DataFrame:
+    """One row per city with an observed row; outlook columns NULL without forecasts.
+
+    All sixteen columns come from one grouped pass: each part aggregates only
+    the rows its condition selects (aggregates skip NULLs), so the latest
+    row, the 30-day statistics and the outlook need no joins, and over a
+    metrics plan partitioned by city no shuffle either.
+    """
+    is_obs = F.col("is_forecast") == F.lit(False)
+    is_fc = F.col("is_forecast") == F.lit(True)
+    anchor = F.max(F.when(is_obs, F.col("weather_date"))).over(Window.partitionBy(*by))
+    rows = metrics.withColumn("_recent", is_obs & (F.col("weather_date") > F.date_sub(anchor, days)))
+    recent = F.col("_recent")
+
+    def when_recent(c: str):
+        return F.when(recent, F.col(c))
+
+    def when_fc(c: str):
+        return F.when(is_fc, F.col(c))
+
+    latest = F.struct(*[F.col(src).alias(dst) for dst, src in LATEST_FIELDS.items()])
+    agg = rows.groupBy(*by).agg(
+        F.max_by(latest, F.when(is_obs, F.col("weather_date"))).alias("_l"),
+        F.count_if(is_obs).alias("_n_obs"),
+        round2(F.avg(when_recent("temperature_mean"))).alias("avg_temp_30d"),
+        F.max(when_recent("temperature_max")).alias("max_temp_30d"),
+        F.min(when_recent("temperature_min")).alias("min_temp_30d"),
+        round2(F.sum(when_recent("precipitation_mm"))).alias("total_rain_30d_mm"),
+        F.sum(when_recent("is_dry_day")).cast("bigint").alias("dry_days_30d"),
+        F.max(when_recent("dry_spell_length_days")).alias("longest_dry_spell_30d"),
+        round2(F.avg(when_fc("temperature_mean"))).alias("forecast_avg_temp"),
+        F.max(when_fc("temperature_max")).alias("forecast_max_temp"),
+        round2(F.sum(when_fc("precipitation_mm"))).alias("forecast_total_rain_mm"),
+    )
+    return agg.filter(F.col("_n_obs") > 0).select(
+        *by,
+        *[F.col(f"_l.{dst}").alias(dst) for dst in LATEST_FIELDS],
+        "avg_temp_30d",
+        "max_temp_30d",
+        "min_temp_30d",
+        "total_rain_30d_mm",
+        "dry_days_30d",
+        "longest_dry_spell_30d",
+        "forecast_avg_temp",
+        "forecast_max_temp",
+        "forecast_total_rain_mm",
     )
 
 
