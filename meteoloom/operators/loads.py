@@ -84,20 +84,26 @@ def upsert(target: DataFrame, latest: DataFrame) -> DataFrame:
 
     Matched keys get all ten other columns overwritten, NULLs included (a key
     repeated in the target stays repeated, as identical rows); new keys are
-    inserted once; every other target row is kept. One full outer join on the
-    key; it cannot be broadcast, and both sides are one row per key or close.
+    inserted once; every other target row is kept.
+
+    A left outer join replaces matched rows and an anti-join against the
+    target's distinct keys (partially aggregated, so copies collapse before
+    the shuffle) finds new keys. Unlike a full outer join, adaptive execution
+    can split a target key that holds a large share of all rows, and the
+    load side, one row per key, is never broadcast on faith.
     """
     t = target.select(*schemas.RAW_COLUMNS)
     n = latest.select(*KEY, *[F.col(c).alias(f"_n_{c}") for c in VALUES])
-    joined = t.join(n, KEY, "full_outer")
     from_load = F.col("_n_ingested_at").isNotNull()
-    return joined.select(
-        "city",
+    kept_or_replaced = t.join(n, KEY, "left").select(
         *[
             (F.when(from_load, F.col(f"_n_{c}")).otherwise(F.col(c)) if c not in KEY else F.col(c)).alias(c)
-            for c in schemas.RAW_COLUMNS[1:]
-        ],
+            for c in schemas.RAW_COLUMNS
+        ]
     )
+    target_keys = t.select(*KEY).distinct()
+    inserted = latest.select(*schemas.RAW_COLUMNS).join(target_keys, KEY, "left_anti")
+    return kept_or_replaced.unionByName(inserted)
 
 
 def upsert_loads(target: DataFrame, loads: DataFrame) -> DataFrame:
@@ -208,11 +214,10 @@ def approx_forecast_error_quantiles(loads: DataFrame, accuracy: int = 10000) ->
 def raw_duplicate_keys(raw: DataFrame) -> DataFrame:
     """Keys stored more than once, and whether the newest copies disagree.
 
-    The raw table is shuffled once on (city, day); the three grouping levels
-    that follow all reuse that partitioning.
+    Copies collapse in a partially aggregated count of distinct rows before
+    anything is shuffled by key.
     """
-    by_key = raw.select(*schemas.RAW_COLUMNS).repartition(*KEY)
-    distinct = by_key.groupBy(*schemas.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    distinct = raw.select(*schemas.RAW_COLUMNS).groupBy(*schemas.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     per_time = distinct.groupBy(*KEY, "ingested_at").agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
     )

@@ -45,10 +45,10 @@ def stage(raw: DataFrame, *extra: str) -> DataFrame:
     versions of the raw table are staged at once.
     """
     usable = usable_rows(raw.select(*extra, *schemas.RAW_COLUMNS))
-    # One shuffle on the series serves both the per-key pick here and the
-    # per-city windows downstream; raw keys repeat rarely, so nothing is
-    # gained by reducing copies before it.
-    latest = keep_latest(usable.repartition(*extra, "city"), [*extra, *schemas.KEY])
+    # The pick shuffles on (city, day) after a map-side top-1, so even a table
+    # made mostly of copies of a few keys is reduced before it travels; the
+    # per-city windows downstream then shuffle at most one row per key.
+    latest = keep_latest(usable, [*extra, *schemas.KEY])
     return to_staged(latest, *extra)
 
 
