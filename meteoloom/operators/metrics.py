@@ -98,16 +98,21 @@ def anomaly_columns(min_rows: int = MIN_BASELINE_ROWS) -> list:
     ]
 
 
-def dry_spell_columns(by=SERIES) -> list:
+def dry_spell_columns(by=SERIES, carry: str | None = None) -> list:
     """Consecutive dry rows ending at each row; 0 on a wet row.
 
-    ``_rn`` is the row's position in its city; the spell is the distance to
-    the last wet row at or before it (0 when there was none).
+    ``_rn`` is the row's position in its series; the spell is the distance to
+    the last wet row at or before it. With no wet row yet, it is the row count
+    plus ``carry`` -- the spell already running when the series starts (0 for
+    a whole history; the last spell of the unchanged rows for a recomputed
+    tail).
     """
     w = series_window(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_wet = F.max(F.when(F.col("is_dry_day") == 0, F.col("_rn"))).over(w)
+    carried = F.coalesce(F.col(carry), F.lit(0)) if carry else F.lit(0)
+    run = F.when(last_wet.isNull(), F.col("_rn") + carried).otherwise(F.col("_rn") - last_wet)
     return [
-        F.when(F.col("is_dry_day") == 1, F.col("_rn") - F.coalesce(last_wet, F.lit(0)))
+        F.when(F.col("is_dry_day") == 1, run)
         .otherwise(F.lit(0))
         .cast("bigint")
         .alias("dry_spell_length_days")
@@ -126,16 +131,26 @@ def with_windows(staged: DataFrame, threshold: float = DRY_DAY_THRESHOLD_MM, by=
     )
 
 
-def daily_metrics(staged: DataFrame, threshold: float = DRY_DAY_THRESHOLD_MM, by=SERIES) -> DataFrame:
+def daily_metrics(
+    staged: DataFrame,
+    threshold: float = DRY_DAY_THRESHOLD_MM,
+    by=SERIES,
+    carry: str | None = None,
+    keep: tuple = (),
+) -> DataFrame:
     """The 24-column metrics table, one row per staged row.
 
     ``by`` names the series: the city, or extra leading columns (such as an
     as-of date) when several versions of each city are computed at once.
+    ``carry`` names a column with a dry spell already running before the
+    series' first row, and ``keep`` columns pass through untouched; both serve
+    recomputing only the tail of a series.
     """
     layered = with_windows(staged, threshold, by)
     extra = [c for c in by if c != "city"]
     return layered.select(
         *extra,
+        *keep,
         "weather_id",
         "city",
         "latitude",
@@ -157,7 +172,7 @@ def daily_metrics(staged: DataFrame, threshold: float = DRY_DAY_THRESHOLD_MM, by
         "rainfall_7d_mm",
         "rainfall_30d_mm",
         "is_dry_day",
-        *dry_spell_columns(by),
+        *dry_spell_columns(by, carry),
     )
 
 

@@ -30,9 +30,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoloom import schemas
+from meteoloom.functions import is_usable
 from meteoloom.operators import loads as L
+from meteoloom.operators import metrics as M
 from meteoloom.operators import staging as S
-from meteoloom.functions import is_usable
+from meteoloom.operators import summary as Y
+from meteoloom.operators import tails as T
 
 TRACKED = schemas.TRACKED
 MAX_BROADCAST_DATES = 100_000
@@ -133,7 +136,44 @@ def replay_history(raw: DataFrame, history: DataFrame, loads: DataFrame, check:
     )
 
 
-def raw_as_of_dates(raw: DataFrame, loads: DataFrame, dates: DataFrame) -> DataFrame:
+def _small(dates: DataFrame) -> DataFrame:
+    """``dates`` marked for broadcast while it stays small (one row per calendar day)."""
+    return F.broadcast(dates) if dates.count() <= MAX_BROADCAST_DATES else dates
+
+
+def summaries_as_of(raw: DataFrame, loads: DataFrame, keep=None) -> DataFrame:
+    """The location summary after all loads up to the end of each load day.
+
+    Cities no load touches keep their one summary on every day. For the
+    others only the tail from the earliest loaded day on is rebuilt per day
+    (see ``operators.tails``); the head's metrics are computed once.
+
+    ``keep(df, name)`` may store an intermediate that several branches read
+    (the merged load rows and the starting metrics) and return it read back;
+    without it they are recomputed per branch.
+    """
+    keep = keep or (lambda df, name: df)
+    by = ("as_of_date", "city")
+    rows = keep(_load_rows(loads), "load_rows")
+    dates = _small(load_dates(rows))
+    bounds = rows.groupBy("city").agg(F.min("weather_date").alias("_from"))
+    base = keep(M.daily_metrics(S.stage(raw)), "base_metrics")
+
+    quiet = Y.location_summary(base.join(bounds, "city", "left_anti")).crossJoin(dates)
+
+    context, carry = T.head_context(base, bounds)
+    context = context.crossJoin(dates)
+    tail_raw = raw.join(bounds, "city").filter(F.col("weather_date") >= F.col("_from")).drop("_from")
+    tail_staged = S.stage(raw_as_of_dates(tail_raw, rows, dates, merged=True), "as_of_date")
+    tail = T.tail_metrics(context, carry, tail_staged, by)
+    metrics = context.select("as_of_date", *schemas.METRICS_COLUMNS).unionByName(
+        tail.select("as_of_date", *schemas.METRICS_COLUMNS)
+    )
+    touched = Y.location_summary(metrics, by=by)
+    return touched.unionByName(quiet.select("as_of_date", *schemas.SUMMARY_COLUMNS))
+
+
+def raw_as_of_dates(raw: DataFrame, loads: DataFrame, dates: DataFrame, merged: bool = False) -> DataFrame:
     """The raw table after all loads up to the end of each date, with ``as_of_date``.
 
     ``dates`` holds one column ``as_of_date``; it has one row per calendar day
@@ -141,20 +181,26 @@ def raw_as_of_dates(raw: DataFrame, loads: DataFrame, dates: DataFrame) -> DataF
     the join against it is a broadcast. For each key the latest load of each
     day is valid from that day until the day before the key's next loaded
     day; the starting raw rows are valid until the key's first loaded day.
+    ``merged`` says ``loads`` already holds one row per key and load.
     """
-    per = _load_rows(loads).withColumn("_day", F.to_date("ingested_at"))
-    day_latest = S.keep_latest(per, [*schemas.KEY, "_day"])
-    w = Window.partitionBy(*schemas.KEY).orderBy("_day")
-    bounded = day_latest.withColumn("_until", F.lead("_day").over(w))
-    first_loaded = day_latest.groupBy(*schemas.KEY).agg(F.min("_day").alias("_until"))
-
+    per = (loads if merged else _load_rows(loads)).withColumn("_day", F.to_date("ingested_at"))
+    # Starting raw rows are candidates from the beginning of time; all
+    # candidates of a key are ordered in one window: the last load row of
+    # each day is valid until the key's next loaded day, and the starting
+    # rows (copies included) until the key's first loaded day.
+    start = raw.select(*schemas.RAW_COLUMNS).withColumn("_day", F.lit("0001-01-01").cast("date"))
+    both = per.withColumn("_load", F.lit(True)).unionByName(start.withColumn("_load", F.lit(False)))
+    key = Window.partitionBy(*schemas.KEY)
+    ordered = key.orderBy("_day", "_load", "ingested_at")
+    next_day = F.lead("_day").over(ordered)
+    first_load_day = F.min(F.when(F.col("_load"), F.col("_day"))).over(key)
+    candidates = both.select(
+        "*",
+        F.when(F.col("_load"), next_day).otherwise(first_load_day).alias("_until"),
+        (~F.col("_load") | (F.coalesce(next_day, F.lit("9999-12-31").cast("date")) != F.col("_day"))).alias("_last"),
+    ).filter("_last")
     far = F.lit("9999-12-31").cast("date")
-    start = raw.select(*schemas.RAW_COLUMNS).join(first_loaded, schemas.KEY, "left").withColumn(
-        "_day", F.lit("0001-01-01").cast("date")
-    )
-    candidates = bounded.unionByName(start.select(*bounded.columns))
-    # One row per calendar day; broadcast only while that stays small.
-    d = F.broadcast(dates) if dates.count() <= MAX_BROADCAST_DATES else dates
+    d = _small(dates)
     joined = candidates.join(
         d,
         (d["as_of_date"] >= candidates["_day"]) & (d["as_of_date"] < F.coalesce(candidates["_until"], far)),

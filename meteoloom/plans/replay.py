@@ -6,19 +6,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from meteoloom.operators import loads as L
 from meteoloom.operators import metrics as M
 from meteoloom.operators import replay as R
 from meteoloom.operators import staging as S
-from meteoloom.operators import summary as Y
 from meteoloom.plans.history import gated_refresh
 from meteoloom.plans.ingest import attach_raw, ingest
 from meteoloom.sources.publish import Warehouse, new_workspace
 from meteoloom.sources.tables import conform_batch, read_history, read_loads, read_payloads, read_raw
 
 DAILY_CYCLE_RUN_TS = "2026-03-20 06:10:00"
-AS_OF_SERIES = ("as_of_date", "city")
 
 
 def replay_snapshot_runs_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,15 +25,10 @@ def replay_snapshot_runs_job(spark: SparkSession, folder: str) -> DataFrame:
     return wh.publish(history, "forecast_history")
 
 
-def summary_by_day(raw: DataFrame, loads: DataFrame) -> DataFrame:
-    """The location summary as it stood at the end of each UTC day with a load."""
-    as_of = R.raw_as_of_dates(raw, loads, R.load_dates(loads))
-    metrics = M.daily_metrics(S.stage(as_of, "as_of_date"), by=AS_OF_SERIES)
-    return Y.location_summary(metrics, by=AS_OF_SERIES)
-
-
 def summary_by_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    return summary_by_day(read_raw(spark, folder), read_loads(spark, folder))
+    """The location summary as it stood at the end of each UTC day with a load."""
+    wh = new_workspace(spark, "summary_by_run")
+    return R.summaries_as_of(read_raw(spark, folder), read_loads(spark, folder), keep=wh.publish)
 
 
 def refresh_metrics_incrementally(wh: Warehouse, loads: DataFrame) -> DataFrame:

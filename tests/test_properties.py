@@ -88,3 +88,32 @@ def test_repeated_snapshot_adds_nothing_and_keeps_one_open_version(spark, rows):
     assert canon(second) == canon(first)
     opens = [r.weather_id for r in first.collect() if r.valid_to is None]
     assert len(opens) == len(set(opens)) == staged.count()
+
+
+@SETTINGS
+@given(
+    st.lists(st.sampled_from([0.0, 0.0, 0.0, 0.5, 3.0]), min_size=5, max_size=70),
+    st.integers(0, 69),
+    st.lists(st.sampled_from([0.0, 4.0]), min_size=0, max_size=10),
+)
+def test_tail_recompute_equals_full_recompute(spark, rains, cut, new_rains):
+    from meteoloom.operators import tails as T
+
+    # One city's series; days from ``cut`` on are replaced by a load, whose
+    # rains are made up here, and the rest stays.
+    cut = min(cut, len(rains) - 1)
+    base_rows = [("A", 1.0, 2.0, D0 + dt.timedelta(i), 20.0, 10.0, 15.0 + i % 7, r, None, None, False, T0)
+                 for i, r in enumerate(rains)]
+    new_rows = [("A", 1.0, 2.0, D0 + dt.timedelta(cut + i), 20.0, 10.0, 12.0, r, None, None, i > 3, T0)
+                for i, r in enumerate(new_rains)]
+    after = [r for r in base_rows if r[3] < D0 + dt.timedelta(cut)] + new_rows
+    full = M.daily_metrics(S.stage(spark.createDataFrame(after, schemas.RAW)))
+    base = M.daily_metrics(S.stage(spark.createDataFrame(base_rows, schemas.RAW)))
+    bounds = spark.createDataFrame([("A", D0 + dt.timedelta(cut))], "city string, _from date")
+    context, carry = T.head_context(base, bounds)
+    tail_staged = S.stage(spark.createDataFrame(new_rows, schemas.RAW)) if new_rows else S.stage(
+        spark.createDataFrame([], schemas.RAW)
+    )
+    tail = T.tail_metrics(context, carry, tail_staged, ("city",))
+    want = [r for r in canon(full) if r[4] >= D0 + dt.timedelta(cut)]
+    assert canon(tail.select(*schemas.METRICS_COLUMNS)) == want
