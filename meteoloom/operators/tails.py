@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from meteoloom import schemas
 from meteoloom.operators import metrics as M
+from meteoloom.operators import staging as S
 from meteoloom.operators import summary as Y
 
 CONTEXT_ROWS = M.BASELINE_ROWS
@@ -78,3 +79,21 @@ def tail_metrics(context: DataFrame, carry: DataFrame, tail_staged: DataFrame, b
     )
     m = M.daily_metrics(series, by=by, carry="_carry", keep=("_ctx",))
     return m.filter(~F.col("_ctx")).drop("_ctx")
+
+
+def refresh_metrics(existing: DataFrame, raw: DataFrame, loads: DataFrame) -> DataFrame:
+    """The metrics of ``raw`` from ``existing`` (the metrics before ``loads`` were applied).
+
+    Only each touched city's tail, from the earliest day the loads carry, is
+    recomputed; every other row is kept as it was.
+    """
+    bounds = loads.groupBy("city").agg(F.min("weather_date").alias("_from"))
+    context, carry = head_context(existing, bounds)
+    tail_raw = raw.join(bounds, "city").filter(F.col("weather_date") >= F.col("_from")).drop("_from")
+    tail = tail_metrics(context, carry, S.stage(tail_raw), ("city",))
+    kept = (
+        existing.join(bounds, "city", "left")
+        .filter(F.col("_from").isNull() | (F.col("weather_date") < F.col("_from")))
+        .select(*schemas.METRICS_COLUMNS)
+    )
+    return kept.unionByName(tail.select(*schemas.METRICS_COLUMNS))

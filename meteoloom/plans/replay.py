@@ -10,6 +10,7 @@ from meteoloom.operators import loads as L
 from meteoloom.operators import metrics as M
 from meteoloom.operators import replay as R
 from meteoloom.operators import staging as S
+from meteoloom.operators import tails as T
 from meteoloom.plans.history import gated_refresh
 from meteoloom.plans.ingest import attach_raw, ingest
 from meteoloom.sources.publish import Warehouse, new_workspace
@@ -32,18 +33,18 @@ def summary_by_run_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_metrics_incrementally(wh: Warehouse, loads: DataFrame) -> DataFrame:
-    """Apply new loads to the raw table and recompute metrics of touched cities only.
-
-    Untouched cities keep their published metrics rows; a touched city is
-    recomputed over its whole history (spells and windows reach back
-    indefinitely). Both the raw and the metrics table are published all or
-    nothing; the new metrics table is written before it replaces the old.
+    """Apply new loads to the raw table and recompute only what they can change.
+
+    A load touches a city only from the earliest day it carries, so for each
+    touched city the metrics before that day stay as published and only the
+    tail is recomputed, with the last 30 unchanged rows as window context and
+    the dry spell running into the tail carried over (``operators.tails``).
+    Untouched cities keep their rows. The raw and the metrics table are each
+    published all or nothing; the new metrics are written before they replace
+    the old.
     """
-    touched = loads.select("city").distinct()
     raw = wh.publish(L.upsert_loads(wh.table("weather_raw"), loads), "weather_raw")
-    fresh = M.daily_metrics(S.stage(raw.join(touched, "city", "left_semi")))
-    kept = wh.table("daily_metrics").join(touched, "city", "left_anti")
-    return wh.publish(kept.unionByName(fresh), "daily_metrics")
+    return wh.publish(T.refresh_metrics(wh.table("daily_metrics"), raw, loads), "daily_metrics")
 
 
 def incremental_metrics_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
