@@ -19,10 +19,6 @@ VALUES = [c for c in schemas.RAW_COLUMNS if c not in KEY]  # the 10 non-key colu
 MEASURES_AND_FLAGS = [c for c in VALUES if c != "ingested_at"]
 
 
-class ConflictingLoadError(RuntimeError):
-    """A load holds two different rows for one (city, weather_date)."""
-
-
 def per_load_key(loads: DataFrame) -> DataFrame:
     """One row per (city, day, load) with the row's values and a conflict flag.
 

@@ -33,10 +33,6 @@ def raw_df(spark, rows):
     return spark.createDataFrame(rows, schemas.RAW)
 
 
-def by_date(rows, col):
-    return {r.weather_date: r[col] for r in rows}
-
-
 # ------------------------------------------------------------ staging
 
 

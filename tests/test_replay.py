@@ -5,13 +5,11 @@ import hashlib
 import pandas as pd
 import pytest
 
-from meteoloom import schemas
 from meteoloom.plans import daily as D
 from meteoloom.plans import loads as Lo
 from meteoloom.plans import replay as Rp
 from tests.helpers import assert_same_rows, duck, rows_of
 
-RAW = schemas.RAW_COLUMNS
 TRACKED_IDX = [5, 6, 7, 8, 10, 11]  # tracked columns' positions in a staged tuple
 
 
