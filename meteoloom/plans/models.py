@@ -31,7 +31,9 @@ def dry_day_classifier(raw: DataFrame, loads: DataFrame) -> DataFrame:
     it. ``forecast_dry`` is the forecast's own dry flag, for comparison.
     """
     model = Mo.train_dry_day_classifier(observed_examples(M.daily_metrics(S.stage(raw))))
-    latest = M.daily_metrics(S.stage(L.upsert_loads(raw, loads)))
+    # Scoring reads the newest forecasts; a load with two disagreeing rows for
+    # a key contributes one of them instead of stopping the job.
+    latest = M.daily_metrics(S.stage(L.upsert(raw, L.latest_per_key(loads, strict=False))))
     targets = Mo.next_day_examples(latest).filter(F.col("target_is_forecast") == F.lit(True))
     scored = Mo.score_dry_days(model, targets)
     return scored.select(
