@@ -151,6 +151,11 @@ from n group by 1 having count(*) > 1
 """
 
 
+STAGED_CHECK_COLUMNS = [
+    "weather_id", "city", "weather_date", "temperature_mean", "precipitation_mm", "temperature_min", "temperature_max",
+]
+
+
 def _rebuilt(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     staged = S.stage(read_raw(spark, folder))
     metrics = M.daily_metrics(staged)
@@ -186,7 +191,10 @@ def rebuild_and_check(wh: Warehouse, raw: DataFrame) -> dict[str, DataFrame]:
     staged = wh.view(S.stage(raw), "staged_weather")
     metrics = wh.publish(M.daily_metrics(staged), "daily_metrics")
     summary = wh.publish(Y.location_summary(metrics), "location_summary")
-    results = wh.publish(C.run_checks(staged, metrics, summary), "check_results")
+    # The metrics table holds one row per staged row and copies every column
+    # the staged checks read, so they read it instead of staging again.
+    staged_copy = metrics.select(*STAGED_CHECK_COLUMNS)
+    results = wh.publish(C.run_checks(staged_copy, metrics, summary), "check_results")
     return {"staged": staged, "metrics": metrics, "summary": summary, "checks": results}
 
 
