@@ -60,7 +60,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        # The database's own folder lives in the workspace too, never in a
+        # machine-local default warehouse folder.
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
