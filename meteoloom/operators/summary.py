@@ -175,6 +175,23 @@ def approx_anomaly_quantiles(metrics: DataFrame, accuracy: int = 10000) -> DataF
     )
 
 
+def series_gaps(staged: DataFrame) -> DataFrame:
+    """Stretches of missing days in each city's staged series.
+
+    Windows count rows, not days, so a gap silently stretches every window
+    that spans it; this lists each gap with its first and last missing day.
+    """
+    w = Window.partitionBy("city").orderBy("weather_date")
+    prev = F.lag("weather_date").over(w)
+    steps = staged.select("city", "weather_date", prev.alias("_prev"))
+    return steps.filter(F.datediff("weather_date", "_prev") > 1).select(
+        "city",
+        F.date_add("_prev", 1).alias("gap_start"),
+        F.date_sub("weather_date", 1).alias("gap_end"),
+        (F.datediff("weather_date", "_prev") - 1).alias("missing_days"),
+    )
+
+
 def dashboard_slice(metrics: DataFrame, cities: list[str], first: str, last: str) -> DataFrame:
     """Chart series for chosen cities and dates, filtered after the windows.
 

@@ -177,6 +177,13 @@ from spells
 qualify row_number() over (partition by city order by n desc, e asc) = 1
 """
 
+SERIES_GAPS_SQL = f"""
+with staged as ({STAGED_WEATHER_SQL}),
+s as (select city, weather_date, lag(weather_date) over (partition by city order by weather_date) as prev from staged)
+select city, prev + 1 as gap_start, weather_date - 1 as gap_end, cast(weather_date - prev - 1 as integer) as missing_days
+from s where weather_date - prev > 1
+"""
+
 DASHBOARD_CITIES = ["Port Velmora"]
 DASHBOARD_FIRST = "2025-12-01"
 DASHBOARD_LAST = "2026-02-28"
@@ -292,6 +299,10 @@ def dashboard_slice_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def series_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Y.series_gaps(staged_from(spark, folder))
+
+
 def ordered_listing_job(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table by city, then day (binary string order = code points)."""
     return read_raw(spark, folder).orderBy("city", "weather_date")

@@ -20,6 +20,7 @@ CASES = [
     (D.longest_dry_spells_job, D.LONGEST_DRY_SPELLS_SQL),
     (D.dedupe_latest_job, D.DEDUPE_LATEST_SQL),
     (D.unusable_rows_job, D.UNUSABLE_ROWS_SQL),
+    (D.series_gaps_job, D.SERIES_GAPS_SQL),
 ]
 
 
