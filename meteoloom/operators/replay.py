@@ -38,7 +38,7 @@ from meteoloom.operators import summary as Y
 from meteoloom.operators import tails as T
 
 TRACKED = schemas.TRACKED
-MAX_BROADCAST_DATES = 100_000
+MAX_LOAD_DAYS = 20_000
 
 
 def _load_rows(loads: DataFrame) -> DataFrame:
@@ -69,12 +69,16 @@ def replay_history(raw: DataFrame, history: DataFrame, loads: DataFrame, check:
     if check:
         check_runs_after(history, loads)
     rows = _load_rows(loads)
-    first_run = rows.agg(F.min("ingested_at").alias("_first_run"))
+    # The first run's time is one value, read with a tiny aggregate.
+    first_run = rows.agg(F.min("ingested_at")).collect()[0][0]
+    if first_run is None:
+        return history.select(*schemas.HISTORY_COLUMNS)  # no loads, no runs
+    first = F.lit(first_run).cast("timestamp_ntz")
 
     # Staged state of each key at each run it is seen: the starting raw table's
     # staged row at the first run (priority 0), and each load's row (priority 1).
-    base = S.stage(raw).crossJoin(first_run).select(
-        *schemas.STAGED_COLUMNS, F.col("_first_run").alias("_run"), F.lit(0).alias("_prio"), F.lit(True).alias("_usable")
+    base = S.stage(raw).select(
+        *schemas.STAGED_COLUMNS, first.alias("_run"), F.lit(0).alias("_prio"), F.lit(True).alias("_usable")
     )
     loaded = S.to_staged(rows.withColumn("_usable", is_usable()), "_usable").select(
         *schemas.STAGED_COLUMNS, F.col("ingested_at").alias("_run"), F.lit(1).alias("_prio"), "_usable"
@@ -136,9 +140,21 @@ def replay_history(raw: DataFrame, history: DataFrame, loads: DataFrame, check:
     )
 
 
-def _small(dates: DataFrame) -> DataFrame:
-    """``dates`` marked for broadcast while it stays small (one row per calendar day)."""
-    return F.broadcast(dates) if dates.count() <= MAX_BROADCAST_DATES else dates
+def load_days(loads: DataFrame) -> list:
+    """The UTC calendar days on which a load landed, in order.
+
+    One value per calendar day, so the list is bounded by the span of days,
+    not by the data; beyond ``MAX_LOAD_DAYS`` the job refuses rather than
+    carry an unbounded list.
+    """
+    days = sorted(r[0] for r in loads.select(F.to_date("ingested_at")).distinct().collect())
+    if len(days) > MAX_LOAD_DAYS:
+        raise ValueError(f"{len(days)} load days; replay them in spans of at most {MAX_LOAD_DAYS}")
+    return days
+
+
+def _days_array(days: list):
+    return F.array(*[F.lit(d).cast("date") for d in days]) if days else F.array().cast("array<date>")
 
 
 def summaries_as_of(raw: DataFrame, loads: DataFrame, keep=None) -> DataFrame:
@@ -155,16 +171,17 @@ def summaries_as_of(raw: DataFrame, loads: DataFrame, keep=None) -> DataFrame:
     keep = keep or (lambda df, name: df)
     by = ("as_of_date", "city")
     rows = keep(_load_rows(loads), "load_rows")
-    dates = _small(load_dates(rows))
+    days = load_days(rows)
+    every_day = F.explode(_days_array(days)).alias("as_of_date")
     bounds = rows.groupBy("city").agg(F.min("weather_date").alias("_from"))
     base = keep(M.daily_metrics(S.stage(raw)), "base_metrics")
 
-    quiet = Y.location_summary(base.join(bounds, "city", "left_anti")).crossJoin(dates)
+    quiet = Y.location_summary(base.join(bounds, "city", "left_anti")).select("*", every_day)
 
     context, carry = T.head_context(base, bounds)
-    context = context.crossJoin(dates)
+    context = context.select("*", every_day)
     tail_raw = raw.join(bounds, "city").filter(F.col("weather_date") >= F.col("_from")).drop("_from")
-    tail_staged = S.stage(raw_as_of_dates(tail_raw, rows, dates, merged=True), "as_of_date")
+    tail_staged = S.stage(raw_as_of_dates(tail_raw, rows, days, merged=True), "as_of_date")
     tail = T.tail_metrics(context, carry, tail_staged, by)
     metrics = context.select("as_of_date", *schemas.METRICS_COLUMNS).unionByName(
         tail.select("as_of_date", *schemas.METRICS_COLUMNS)
@@ -173,15 +190,15 @@ def summaries_as_of(raw: DataFrame, loads: DataFrame, keep=None) -> DataFrame:
     return touched.unionByName(quiet.select("as_of_date", *schemas.SUMMARY_COLUMNS))
 
 
-def raw_as_of_dates(raw: DataFrame, loads: DataFrame, dates: DataFrame, merged: bool = False) -> DataFrame:
-    """The raw table after all loads up to the end of each date, with ``as_of_date``.
+def raw_as_of_dates(raw: DataFrame, loads: DataFrame, days: list, merged: bool = False) -> DataFrame:
+    """The raw table after all loads up to the end of each of ``days``, with ``as_of_date``.
 
-    ``dates`` holds one column ``as_of_date``; it has one row per calendar day
-    with a load, so it is bounded by the span of days, not by the data, and
-    the join against it is a broadcast. For each key the latest load of each
-    day is valid from that day until the day before the key's next loaded
-    day; the starting raw rows are valid until the key's first loaded day.
-    ``merged`` says ``loads`` already holds one row per key and load.
+    For each key the latest load of each day is valid from that day until the
+    day before the key's next loaded day; the starting raw rows are valid
+    until the key's first loaded day. Each candidate row is repeated for the
+    listed days inside its validity, by exploding the filtered day list; no
+    join is needed. ``merged`` says ``loads`` already holds one row per key
+    and load.
     """
     per = (loads if merged else _load_rows(loads)).withColumn("_day", F.to_date("ingested_at"))
     # Starting raw rows are candidates from the beginning of time; all
@@ -200,14 +217,7 @@ def raw_as_of_dates(raw: DataFrame, loads: DataFrame, dates: DataFrame, merged:
         (~F.col("_load") | (F.coalesce(next_day, F.lit("9999-12-31").cast("date")) != F.col("_day"))).alias("_last"),
     ).filter("_last")
     far = F.lit("9999-12-31").cast("date")
-    d = _small(dates)
-    joined = candidates.join(
-        d,
-        (d["as_of_date"] >= candidates["_day"]) & (d["as_of_date"] < F.coalesce(candidates["_until"], far)),
+    valid = F.filter(
+        _days_array(days), lambda d: (d >= F.col("_day")) & (d < F.coalesce(F.col("_until"), far))
     )
-    return joined.select("as_of_date", *schemas.RAW_COLUMNS)
-
-
-def load_dates(loads: DataFrame) -> DataFrame:
-    """The UTC calendar days on which a load landed."""
-    return loads.select(F.to_date("ingested_at").alias("as_of_date")).distinct()
+    return candidates.select(F.explode(valid).alias("as_of_date"), *schemas.RAW_COLUMNS)
