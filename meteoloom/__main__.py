@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?", help="folder holding the input tables")
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
     parser.add_argument("--output", help="write the result as Parquet to this path instead")
+    parser.add_argument("--ui", action="store_true", help="keep Spark's web UI on (off by default)")
     args = parser.parse_args(argv)
     if args.job == "list":
         print("\n".join(job_names()))
@@ -50,7 +51,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing folder; try 'list'")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"meteoloom-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"meteoloom-{args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = fn(spark, args.folder)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
