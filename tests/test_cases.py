@@ -353,3 +353,26 @@ def test_payload_flags_and_reasons(spark):
     good, failed = P.good_loads(payloads)
     assert good.count() == 0  # one bad body fails the whole load
     assert failed.collect()[0].reasons == ["bad_date", "bad_json", "http_status", "missing_daily", "short_array"]
+
+
+# ------------------------------------------------------------ locations
+
+
+def test_location_list_reads_json_or_falls_back_to_defaults(spark, tmp_path):
+    from meteoloom.operators import locations as N
+
+    # A made-up location list for the test, in the JSON array form.
+    path = tmp_path / "locations.json"
+    path.write_text(json.dumps([
+        {"city": "Harbor Point", "latitude": 10.5, "longitude": -20.25},
+        {"city": "Harbor Point", "latitude": 10.5, "longitude": -20.25},
+        {"city": "Null Coords", "latitude": None, "longitude": None},
+    ]))
+    got = N.read_locations(spark, str(path))
+    assert got.schema == schemas.LOCATIONS
+    requests = N.build_requests(got).collect()
+    assert len(requests) == 3  # repeated entries are each fetched
+    assert requests[0].daily_vars == ",".join(schemas.API_DAILY_VARIABLES)
+    assert (requests[0].past_days, requests[0].forecast_days, requests[0].timezone) == (92, 16, "auto")
+    defaults = N.read_locations(spark).collect()
+    assert len(defaults) == 2 and all(r.latitude is not None for r in defaults)
