@@ -171,7 +171,7 @@ def forecast_revisions(loads: DataFrame) -> DataFrame:
 
 
 def forecast_errors(loads: DataFrame) -> DataFrame:
-    """Every forecast F with the key's latest observed value O and its lead in days."""
+    """Every forecast F with the key's latest observed value O, its lead in days and its day."""
     rows = loads.select(*schemas.RAW_COLUMNS).dropDuplicates()
     has_mean = F.col("temperature_mean").isNotNull()
     obs = (
@@ -184,6 +184,7 @@ def forecast_errors(loads: DataFrame) -> DataFrame:
     )
     return fc.join(obs, KEY).select(
         "city",
+        "weather_date",
         F.datediff(F.col("weather_date"), F.to_date(F.col("ingested_at"))).alias("lead_days"),
         (F.col("_f") - F.col("_o")).alias("error"),
     )
@@ -197,6 +198,16 @@ def forecast_accuracy(loads: DataFrame) -> DataFrame:
     )
 
 
+def forecast_skill_by_month(loads: DataFrame) -> DataFrame:
+    """Forecast error per city, lead time and calendar month of the forecast day."""
+    month = F.trunc(F.col("weather_date"), "month").alias("month")
+    return forecast_errors(loads).groupBy("city", "lead_days", month).agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.avg(F.abs("error")).alias("mean_abs_error"),
+        F.avg("error").alias("bias"),
+    )
+
+
 def approx_forecast_error_quantiles(loads: DataFrame, accuracy: int = 10000) -> DataFrame:
     q = F.percentile_approx(F.abs("error"), [0.5, 0.9], accuracy)
     return (

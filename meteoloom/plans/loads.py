@@ -74,6 +74,13 @@ from f join o using (city, weather_date) group by all
 """
 
 
+FORECAST_SKILL_BY_MONTH_SQL = FORECAST_ACCURACY_SQL.replace(
+    "select f.city, cast(f.weather_date - cast(f.ingested_at as date) as integer) as lead_days,",
+    "select f.city, cast(f.weather_date - cast(f.ingested_at as date) as integer) as lead_days,\n"
+    "  cast(date_trunc('month', f.weather_date) as date) as month,",
+)
+
+
 def upsert_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every landed load to the raw table and publish it all or nothing."""
     wh = new_workspace(spark, "upsert_daily")
@@ -106,6 +113,10 @@ def forecast_accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
     return L.forecast_accuracy(read_loads(spark, folder))
 
 
+def forecast_skill_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    return L.forecast_skill_by_month(read_loads(spark, folder))
+
+
 def approx_forecast_error_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return L.approx_forecast_error_quantiles(read_loads(spark, folder))
 
