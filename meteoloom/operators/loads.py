@@ -102,9 +102,17 @@ def upsert(target: DataFrame, latest: DataFrame) -> DataFrame:
     return kept_or_replaced.unionByName(inserted)
 
 
-def upsert_loads(target: DataFrame, loads: DataFrame) -> DataFrame:
-    """Apply every load in ascending load time: the latest load holding a key wins."""
-    return upsert(target, latest_per_key(loads))
+def upsert_loads(target: DataFrame, loads: DataFrame, keep=None) -> DataFrame:
+    """Apply every load in ascending load time: the latest load holding a key wins.
+
+    The upsert reads the merged load rows twice (replacements and new keys);
+    ``keep(df, name)`` may store them once and return them read back, so the
+    loads are merged once.
+    """
+    latest = latest_per_key(loads)
+    if keep is not None:
+        latest = keep(latest, "latest_loads")
+    return upsert(target, latest)
 
 
 def row_counts(loads: DataFrame) -> DataFrame:

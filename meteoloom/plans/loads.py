@@ -84,7 +84,7 @@ FORECAST_SKILL_BY_MONTH_SQL = FORECAST_ACCURACY_SQL.replace(
 def upsert_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every landed load to the raw table and publish it all or nothing."""
     wh = new_workspace(spark, "upsert_daily")
-    merged = L.upsert_loads(read_raw(spark, folder), conform_batch(read_loads(spark, folder)))
+    merged = L.upsert_loads(read_raw(spark, folder), conform_batch(read_loads(spark, folder)), keep=wh.publish)
     return wh.publish(merged, "weather_raw")
 
 

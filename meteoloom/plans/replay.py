@@ -43,7 +43,7 @@ def refresh_metrics_incrementally(wh: Warehouse, loads: DataFrame) -> DataFrame:
     published all or nothing; the new metrics are written before they replace
     the old.
     """
-    raw = wh.publish(L.upsert_loads(wh.table("weather_raw"), loads), "weather_raw")
+    raw = wh.publish(L.upsert_loads(wh.table("weather_raw"), loads, keep=wh.publish), "weather_raw")
     return wh.publish(T.refresh_metrics(wh.table("daily_metrics"), raw, loads), "daily_metrics")
 
 
