@@ -73,7 +73,8 @@ def replay_history(raw: DataFrame, history: DataFrame, loads: DataFrame, check:
     first_run = rows.agg(F.min("ingested_at")).collect()[0][0]
     if first_run is None:
         return history.select(*schemas.HISTORY_COLUMNS)  # no loads, no runs
-    first = F.lit(first_run).cast("timestamp_ntz")
+    # As text: a Python datetime literal would pass through the time zones.
+    first = F.lit(first_run.isoformat(sep=" ")).cast("timestamp_ntz")
 
     # Staged state of each key at each run it is seen: the starting raw table's
     # staged row at the first run (priority 0), and each load's row (priority 1).
