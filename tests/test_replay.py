@@ -130,3 +130,21 @@ def test_daily_cycle_summary_matches_summary_of_loaded_raw(spark, data_dir):
 def test_conflicting_load_fails(spark, data_dir, job):
     with pytest.raises(Exception, match="two different rows"):
         job(spark, f"{data_dir}/odd").collect()
+
+
+def test_tail_refresh_applied_twice_changes_nothing(spark, data_dir):
+    from meteoloom.operators import loads as L
+    from meteoloom.operators import metrics as M
+    from meteoloom.operators import staging as S
+    from meteoloom.operators import tails as T
+    from meteoloom.sources.tables import conform_batch, read_loads, read_raw
+
+    folder = f"{data_dir}/sf0.001"
+    raw, loads = read_raw(spark, folder), conform_batch(read_loads(spark, folder))
+    existing = spark.createDataFrame(M.daily_metrics(S.stage(raw)).collect(), M.daily_metrics(S.stage(raw)).schema)
+    raw_after = spark.createDataFrame(L.upsert_loads(raw, loads).collect(), raw.schema)
+    once = T.refresh_metrics(existing, raw_after, loads)
+    once = spark.createDataFrame(once.collect(), once.schema)
+    twice = T.refresh_metrics(once, L.upsert_loads(raw_after, loads), loads)
+    assert_same_rows(twice, once.toPandas())
+    assert_same_rows(once, M.daily_metrics(S.stage(raw_after)).toPandas())
