@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoloom.llm import decontamination, personal_data, quality, secrets
+from meteoloom.llm import byte_bpe, decontamination, personal_data, quality, secrets, token_files
 from meteoloom.llm.spans import as_text, count_of, of_kinds
 
 
@@ -48,3 +50,13 @@ def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontamination.contaminated().alias("contaminated"),
     )
+
+
+def token_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids written to seekable files, and each document's place, length and checksum read back from them."""
+    return token_files.token_table(read(spark, folder), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+
+
+def byte_bpe_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's tokens by byte-level BPE, with digests of the ids and of the text decoded from them."""
+    return byte_bpe.encode_and_decode(read(spark, folder), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
