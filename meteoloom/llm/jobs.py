@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoloom.llm import byte_bpe, decontamination, personal_data, quality, secrets, token_files
+from meteoloom.llm import byte_bpe, decontamination, licenses, personal_data, quality, secrets, token_files
 from meteoloom.llm.spans import as_text, count_of, of_kinds
 
 
@@ -60,3 +60,9 @@ def token_files_job(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens by byte-level BPE, with digests of the ids and of the text decoded from them."""
     return byte_bpe.encode_and_decode(read(spark, folder), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
+
+
+def license_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements per document: places of the fixed phrases, all labels, and a score."""
+    found = licenses.license_statements(read(spark, folder))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})

@@ -76,3 +76,12 @@ def decontamination(text: str | None, items: list[tuple]) -> dict:
                 found.add(str(item))
     return {"n_words": len(words), "n_hit": len(hit), "n_items": len(found), "items_sha256": sha(",".join(sorted(found))),
             "contaminated": len(hit) > 0 and 20 * len(hit) >= len(words)}
+
+
+def licenses(text: str | None) -> dict:
+    words = ALNUM.findall((text or "").translate(LOWER))
+    phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    places = [(i, label) for phrase, label in phrases.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
+    starts = [i for i, _ in places]
+    return {"n_words": len(words), "n_base": len(places), "first_word": min(starts, default=None), "last_word": max(starts, default=None),
+            "base_labels": ",".join(sorted({label for _, label in places}))}
