@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoloom.llm import byte_bpe, decontamination, licenses, personal_data, quality, secrets, token_files
+from meteoloom.llm import byte_bpe, decontamination, licenses, near_duplicates, personal_data, quality, secrets, token_files
 from meteoloom.llm.spans import as_text, count_of, of_kinds
 
 
@@ -66,3 +66,8 @@ def license_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     """Licence statements per document: places of the fixed phrases, all labels, and a score."""
     found = licenses.license_statements(read(spark, folder))
     return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicates.near_duplicates(read(spark, folder))

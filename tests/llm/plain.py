@@ -85,3 +85,25 @@ def licenses(text: str | None) -> dict:
     starts = [i for i, _ in places]
     return {"n_words": len(words), "n_base": len(places), "first_word": min(starts, default=None), "last_word": max(starts, default=None),
             "base_labels": ",".join(sorted({label for _, label in places}))}
+
+
+def near_duplicates(texts: dict[int, str | None]) -> dict[int, tuple]:
+    """Shingle count and component of every document, from all pairs."""
+    sets = {}
+    for i, text in texts.items():
+        words = SPACED.findall((text or "").translate(LOWER))
+        sets[i] = set(zip(words, words[1:])) if len(words) != 1 else {tuple(words)}
+    component = {i: i for i in texts}
+
+    def top(i: int) -> int:
+        while component[i] != i:
+            i = component[i]
+        return i
+
+    for a in texts:
+        for b in texts:
+            common = len(sets[a] & sets[b])
+            if a < b and common and 100 * common >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((top(a), top(b)))
+                component[high] = low
+    return {i: (len(sets[i]), top(i), top(i) == i) for i in texts}
