@@ -28,10 +28,11 @@ from tokenizers import Tokenizer
 
 from meteoloom.llm.arrays import Texts, chunks
 from meteoloom.llm.exchange import stored, tasks
-from meteoloom.llm.pretokens import Encoder
+from meteoloom.llm.pretokens import Encoder, gather
 from meteoloom.sources.publish import workspace_root
 
 END_ID = 2
+JOINED = 4096
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _FOOTER = struct.Struct("<IBI")
 _HAS_CHECKSUMS = 0x80
@@ -48,8 +49,23 @@ def library_encoder(tokenizer: str) -> Encoder:
     library.encode_special_tokens = True
 
     def encode(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in library.encode_batch([p.decode() for p in pieces], add_special_tokens=False)]
-        return np.fromiter((i for x in ids for i in x), np.uint32), np.fromiter(map(len, ids), np.int64)
+        # Pieces that open with a space stay apart when joined, so they go to the library as long texts.
+        texts = [p.decode() for p in pieces]
+        apart = np.array([t[0] == " " and not t.isspace() for t in texts], bool)
+        ids, counts, order = [], [], np.concatenate([np.flatnonzero(apart), np.flatnonzero(~apart)])
+        for start in range(0, apart.sum(), JOINED):
+            group = order[start : min(start + JOINED, apart.sum())]
+            found = library.encode("".join([texts[i] for i in group]), add_special_tokens=False)
+            ids.append(np.array(found.ids, np.uint32))
+            counts.append(np.bincount(found.word_ids, minlength=len(group)))
+        for start in range(apart.sum(), len(texts), JOINED):
+            found = library.encode_batch([texts[i] for i in order[start : start + JOINED]], add_special_tokens=False)
+            ids += [np.array(e.ids, np.uint32) for e in found]
+            counts.append(np.array([len(e) for e in found]))
+        lengths, begins = np.empty(len(texts), np.int64), np.empty(len(texts), np.int64)
+        lengths[order] = np.concatenate(counts)
+        begins[order] = np.cumsum(lengths[order]) - lengths[order]
+        return gather(np.concatenate(ids), begins, lengths), lengths
 
     return Encoder(encode)
 
