@@ -164,7 +164,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = components(met)
     blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = members.join(blocks, "component")
-    full = texts.join(members, texts["doc_id"] == members["node"]).select("node", "component", "blocks", "text").mapInArrow(
+    full = texts.join(members.hint("merge"), texts["doc_id"] == members["node"]).select("node", "component", "blocks", "text").mapInArrow(
         _sets, "node long, component long, blocks int, shingles binary"
     )
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
