@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoloom.llm import byte_bpe, decontamination, licenses, near_duplicates, personal_data, quality, secrets, token_files
+from meteoloom.llm import byte_bpe, decontamination, licenses, near_duplicates, personal_data, quality, repeats, secrets, token_files
 from meteoloom.llm.spans import as_text, count_of, of_kinds
 
 
@@ -71,3 +71,8 @@ def license_scan_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
     return near_duplicates.near_duplicates(read(spark, folder))
+
+
+def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages that an earlier one holds: word counts and a digest of the rest."""
+    return repeats.without_repeats(read(spark, folder))

@@ -107,3 +107,17 @@ def near_duplicates(texts: dict[int, str | None]) -> dict[int, tuple]:
                 low, high = sorted((top(a), top(b)))
                 component[high] = low
     return {i: (len(sets[i]), top(i), top(i) == i) for i in texts}
+
+
+def without_repeats(texts: dict[int, str | None]) -> dict[int, tuple]:
+    """Words, removed words and digest of the rest of every document."""
+    words = {i: SPACED.findall(t or "") for i, t in texts.items()}
+    first: dict[tuple, int] = {}
+    for i in sorted(words):
+        for at in range(len(words[i]) - 12):
+            first.setdefault(tuple(words[i][at : at + 13]), i)
+    out = {}
+    for i, own in words.items():
+        gone = {at + k for at in range(len(own) - 12) if first[tuple(own[at : at + 13])] < i for k in range(13)}
+        out[i] = (len(own), len(gone), sha(" ".join(w for at, w in enumerate(own) if at not in gone)))
+    return out

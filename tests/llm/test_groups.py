@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from meteoloom.llm import exchange, jobs
 from meteoloom.llm.near_duplicates import near_duplicates
+from meteoloom.llm.repeats import without_repeats
 from tests.llm import plain
 
 
@@ -47,3 +48,13 @@ def test_pipeline_keeps_clean_documents_once(spark, data_dir, table):
     assert len({r["doc_id"] for r in tokens}) == len(tokens)
     masked = corpus_pipeline.mask_secrets(spark, docs, folder)
     assert masked.schema.names == docs.schema.names and masked.count() == docs.count()
+
+
+def test_repeated_passages_equal_plain_python(spark):
+    draw = random.Random(4)
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = copies() | {1000 + i: " ".join([f"é{draw.randrange(99)}" for _ in range(20)] + [passage] * (i % 3)) + "\n " * (i % 2) for i in range(40)}
+    docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, block int").repartition(3)
+    rows = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_sha256"]) for r in without_repeats(docs).collect()}
+    assert rows == plain.without_repeats(texts)
+    assert without_repeats(docs.limit(0)).count() == 0
