@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteoloom.operators import history as H
 from meteoloom.operators import staging as S
-from meteoloom.plans.daily import STAGED_WEATHER_SQL
-from meteoloom.plans.quality import RUN_CHECKS_SQL, rebuild_and_check
+from meteoloom.plans.quality import rebuild_and_check
 from meteoloom.sources.publish import Warehouse, new_workspace
 from meteoloom.sources.tables import read_history, read_raw
 
@@ -20,9 +19,9 @@ _TRACKED_SAME = " and ".join(
     for c in ["temperature_max", "temperature_min", "temperature_mean", "precipitation_mm", "wind_speed_max_kmh", "is_forecast"]
 )
 
+# These two read the staged rows as a table named ``staged``.
 DETECT_CHANGES_SQL = f"""
-with staged as ({STAGED_WEATHER_SQL}),
-o as (select * from forecast_snapshot where valid_to is null)
+with o as (select * from forecast_snapshot where valid_to is null)
 select s.weather_id,
   case when count(o.weather_id) = 0 then 'new'
        when bool_or(not ({_TRACKED_SAME})) then 'changed'
@@ -38,8 +37,7 @@ where valid_from <= timestamp '{AS_OF}' and (valid_to is null or timestamp '{AS_
 """
 
 SNAPSHOT_HISTORY_SQL = f"""
-with staged as ({STAGED_WEATHER_SQL}),
-o as (select * from forecast_snapshot where valid_to is null),
+with o as (select * from forecast_snapshot where valid_to is null),
 cmp as (
   select s.weather_id, count(o.weather_id) as n_open, bool_or(not ({_TRACKED_SAME})) as differs
   from staged s left join o on s.weather_id = o.weather_id group by s.weather_id
@@ -74,14 +72,6 @@ where not is_forecast and fc_before > 0 and weather_id not in (select weather_id
 qualify row_number() over (partition by weather_id order by valid_from) = 1
 """
 
-# The gated run: the snapshot above when all fifteen checks pass, else the
-# history unchanged.
-GATED_REFRESH_SQL = f"""
-select * from ({SNAPSHOT_HISTORY_SQL}) where (select bool_and(passed) from ({RUN_CHECKS_SQL}))
-union all
-select * from forecast_snapshot where not (select bool_and(passed) from ({RUN_CHECKS_SQL}))
-"""
-
 
 def detect_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     return H.detect_changes(read_history(spark, folder), S.stage(read_raw(spark, folder)))

@@ -11,89 +11,9 @@ from meteoloom.operators import locations as N
 from meteoloom.operators import metrics as M
 from meteoloom.operators import staging as S
 from meteoloom.operators import summary as Y
-from meteoloom.plans.daily import DAILY_METRICS_SQL, LOCATION_SUMMARY_SQL, STAGED_WEATHER_SQL
 from meteoloom.sources.publish import Warehouse, new_workspace
 from meteoloom.sources.tables import read_history, read_raw, read_table
 
-_TABLES = f"""
-staged as ({STAGED_WEATHER_SQL}),
-metrics as ({DAILY_METRICS_SQL}),
-summary as ({LOCATION_SUMMARY_SQL})
-"""
-
-CHECK_UNIQUE_SQL = f"""
-with {_TABLES}
-select 'staged' as target, weather_id as value, count(*) as occurrences from staged
-  where weather_id is not null group by weather_id having count(*) > 1
-union all
-select 'metrics', weather_id, count(*) from metrics
-  where weather_id is not null group by weather_id having count(*) > 1
-union all
-select 'summary', city, count(*) from summary where city is not null group by city having count(*) > 1
-"""
-
-CHECK_NOT_NULL_SQL = f"""
-with {_TABLES}
-select 'staged' as target, 'weather_id' as column_name, count(*) filter (where weather_id is null) as null_rows from staged
-union all select 'staged', 'city', count(*) filter (where city is null) from staged
-union all select 'staged', 'weather_date', count(*) filter (where weather_date is null) from staged
-union all select 'staged', 'temperature_mean', count(*) filter (where temperature_mean is null) from staged
-union all select 'staged', 'precipitation_mm', count(*) filter (where precipitation_mm is null) from staged
-union all select 'metrics', 'weather_id', count(*) filter (where weather_id is null) from metrics
-union all select 'metrics', 'city', count(*) filter (where city is null) from metrics
-union all select 'metrics', 'dry_spell_length_days', count(*) filter (where dry_spell_length_days is null) from metrics
-union all select 'summary', 'city', count(*) filter (where city is null) from summary
-"""
-
-CHECK_ACCEPTED_SQL = f"""
-with {_TABLES}
-select data_type as value, count(*) as rows from metrics
-where data_type is not null and data_type not in ('Observed', 'Forecast') group by data_type
-"""
-
-CHECK_MIN_MAX_SQL = f"""
-with {_TABLES}
-select weather_id, temperature_min, temperature_max from staged where temperature_min > temperature_max
-"""
-
-CHECK_METRIC_RANGES_SQL = f"""
-with {_TABLES}
-select weather_id from metrics
-where precipitation_mm < 0 or dry_spell_length_days < 0 or rainfall_7d_mm < precipitation_mm - 0.01
-"""
-
-RUN_CHECKS_SQL = f"""
-with {_TABLES},
-c as (
-  select 'staged' as target, 'unique_weather_id' as check_name,
-    (select count(*) from (select weather_id from staged where weather_id is not null
-       group by weather_id having count(*) > 1)) as failures
-  union all select 'staged', 'not_null_weather_id', (select count(*) from staged where weather_id is null)
-  union all select 'staged', 'not_null_city', (select count(*) from staged where city is null)
-  union all select 'staged', 'not_null_weather_date', (select count(*) from staged where weather_date is null)
-  union all select 'staged', 'not_null_temperature_mean', (select count(*) from staged where temperature_mean is null)
-  union all select 'staged', 'not_null_precipitation_mm', (select count(*) from staged where precipitation_mm is null)
-  union all select 'staged', 'min_not_above_max', (select count(*) from staged where temperature_min > temperature_max)
-  union all select 'metrics', 'unique_weather_id',
-    (select count(*) from (select weather_id from metrics where weather_id is not null
-       group by weather_id having count(*) > 1))
-  union all select 'metrics', 'not_null_weather_id', (select count(*) from metrics where weather_id is null)
-  union all select 'metrics', 'not_null_city', (select count(*) from metrics where city is null)
-  union all select 'metrics', 'not_null_dry_spell_length_days',
-    (select count(*) from metrics where dry_spell_length_days is null)
-  union all select 'metrics', 'accepted_data_type',
-    (select count(distinct data_type) from metrics
-     where data_type is not null and data_type not in ('Observed', 'Forecast'))
-  union all select 'metrics', 'metric_ranges',
-    (select count(*) from metrics where precipitation_mm < 0 or dry_spell_length_days < 0
-       or rainfall_7d_mm < precipitation_mm - 0.01)
-  union all select 'summary', 'unique_city',
-    (select count(*) from (select city from summary where city is not null group by city having count(*) > 1))
-  union all select 'summary', 'not_null_city', (select count(*) from summary where city is null)
-)
-select target, check_name, cast(failures as bigint) as failures, failures = 0 as passed from c
-"""
-
 CHECK_HISTORY_INTEGRITY_SQL = """
 with h as (select *, row_number() over () as rid from forecast_snapshot),
 k as (
@@ -151,11 +71,6 @@ from n group by 1 having count(*) > 1
 """
 
 
-STAGED_CHECK_COLUMNS = [
-    "weather_id", "city", "weather_date", "temperature_mean", "precipitation_mm", "temperature_min", "temperature_max",
-]
-
-
 def _rebuilt(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     staged = S.stage(read_raw(spark, folder))
     metrics = M.daily_metrics(staged)
@@ -185,16 +100,14 @@ def check_metric_ranges_job(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_and_check(wh: Warehouse, raw: DataFrame) -> dict[str, DataFrame]:
     """The transform run's first half: staged view, published marts, recorded checks.
 
-    Checks read the published tables, so the windows run once; the check
-    results are published too.
+    Each check reads the table it is about: the staged view, and the metrics
+    and summary as published, so the windows run once. The check results are
+    published too.
     """
     staged = wh.view(S.stage(raw), "staged_weather")
     metrics = wh.publish(M.daily_metrics(staged), "daily_metrics")
     summary = wh.publish(Y.location_summary(metrics), "location_summary")
-    # The metrics table holds one row per staged row and copies every column
-    # the staged checks read, so they read it instead of staging again.
-    staged_copy = metrics.select(*STAGED_CHECK_COLUMNS)
-    results = wh.publish(C.run_checks(staged_copy, metrics, summary), "check_results")
+    results = wh.publish(C.run_checks(staged, metrics, summary), "check_results")
     return {"staged": staged, "metrics": metrics, "summary": summary, "checks": results}
 
 

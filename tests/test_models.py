@@ -3,25 +3,24 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from meteoloom.operators import metrics as M
 from meteoloom.operators import models as Mo
 from meteoloom.operators import staging as S
-from meteoloom.plans import daily as D
 from meteoloom.plans import models as P
 from meteoloom.sources.tables import read_raw
-from tests.helpers import duck
+from tests import weather as W
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_seasonal_fit_matches_least_squares(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
-    staged = duck(folder).execute(
-        f"select city, dayofyear(weather_date) as j, temperature_mean as y from ({D.STAGED_WEATHER_SQL}) "
-        "where is_forecast = false"
-    ).df()
+    staged = pd.DataFrame([
+        (r["city"], r["weather_date"].timetuple().tm_yday, r["temperature_mean"]) for r in W.staged(W.raw_rows(folder)) if r["is_forecast"] is False
+    ], columns=["city", "j", "y"])
     want = {}
     for city, g in staged.groupby("city"):
         if len(g) < 60:

@@ -5,9 +5,10 @@ import hashlib
 import pandas as pd
 import pytest
 
-from meteoloom.plans import daily as D
+from meteoloom import schemas
 from meteoloom.plans import loads as Lo
 from meteoloom.plans import replay as Rp
+from tests import weather as W
 from tests.helpers import assert_same_rows, duck, rows_of
 
 TRACKED_IDX = [5, 6, 7, 8, 10, 11]  # tracked columns' positions in a staged tuple
@@ -81,15 +82,9 @@ def test_replay_matches_step_by_step(spark, data_dir):
     assert got == want
 
 
-def _duck_with_raw(folder, raw_df):
-    con = duck(folder)
-    con.execute("drop view weather_raw")
-    con.register("raw_frame", raw_df)
-    con.execute(
-        "create table weather_raw as select * replace (cast(weather_date as date) as weather_date,"
-        " cast(ingested_at as timestamp) as ingested_at) from raw_frame"
-    )
-    return con
+def summary_of(raw_df) -> pd.DataFrame:
+    """The location summary of a raw table, in plain Python."""
+    return W.table(W.summary(W.metrics(W.staged(W.records(raw_df)))), schemas.SUMMARY_COLUMNS)
 
 
 def test_summary_by_run_matches_per_day_rebuild(spark, data_dir):
@@ -103,7 +98,7 @@ def test_summary_by_run_matches_per_day_rebuild(spark, data_dir):
             f"select distinct * from daily_loads where ingested_at < date '{day}' + interval 1 day",
         )
         raw_d = con.execute(upsert).df()
-        summary = _duck_with_raw(folder, raw_d).execute(D.LOCATION_SUMMARY_SQL).df()
+        summary = summary_of(raw_d)
         summary.insert(0, "as_of_date", pd.Timestamp(day))
         parts.append(summary)
     want = pd.concat(parts, ignore_index=True)
@@ -113,7 +108,7 @@ def test_summary_by_run_matches_per_day_rebuild(spark, data_dir):
 def test_incremental_refresh_equals_full_rebuild(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     raw_after = duck(folder).execute(Lo.UPSERT_DAILY_SQL).df()
-    want = _duck_with_raw(folder, raw_after).execute(D.DAILY_METRICS_SQL).df()
+    want = W.table(W.metrics(W.staged(W.records(raw_after))), schemas.METRICS.names)
     assert_same_rows(Rp.incremental_metrics_refresh_job(spark, folder), want)
 
 
@@ -122,7 +117,7 @@ def test_daily_cycle_summary_matches_summary_of_loaded_raw(spark, data_dir):
 
     folder = f"{data_dir}/sf0.01"
     raw_after = I.ingest_daily_load_job(spark, folder).toPandas()
-    want = _duck_with_raw(folder, raw_after).execute(D.LOCATION_SUMMARY_SQL).df()
+    want = summary_of(raw_after)
     assert_same_rows(Rp.daily_cycle_job(spark, folder), want)
 
 
