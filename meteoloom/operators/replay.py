@@ -38,7 +38,6 @@ from meteoloom.operators import summary as Y
 from meteoloom.operators import tails as T
 
 TRACKED = schemas.TRACKED
-MAX_LOAD_DAYS = 20_000
 
 
 def _load_rows(loads: DataFrame) -> DataFrame:
@@ -144,14 +143,10 @@ def replay_history(raw: DataFrame, history: DataFrame, loads: DataFrame, check:
 def load_days(loads: DataFrame) -> list:
     """The UTC calendar days on which a load landed, in order.
 
-    One value per calendar day, so the list is bounded by the span of days,
-    not by the data; beyond ``MAX_LOAD_DAYS`` the job refuses rather than
-    carry an unbounded list.
+    One value per calendar day, so the list grows with the span of days, not
+    with the number of locations or loads.
     """
-    days = sorted(r[0] for r in loads.select(F.to_date("ingested_at")).distinct().collect())
-    if len(days) > MAX_LOAD_DAYS:
-        raise ValueError(f"{len(days)} load days; replay them in spans of at most {MAX_LOAD_DAYS}")
-    return days
+    return sorted(r[0] for r in loads.select(F.to_date("ingested_at")).distinct().collect())
 
 
 def _days_array(days: list):
