@@ -118,9 +118,10 @@ class Vocabulary:
 
 
 @lru_cache(1)
-def _vocabulary(rank_file: bytes) -> Vocabulary:
+def _encoder(rank_file: bytes) -> tuple[Vocabulary, Encoder]:
     """Built once per worker process."""
-    return Vocabulary(rank_file)
+    vocabulary = Vocabulary(rank_file)
+    return vocabulary, Encoder(vocabulary.encode)
 
 
 def encode_and_decode(docs: DataFrame, rank_file: str, keep_ids: bool = False) -> DataFrame:
@@ -133,8 +134,7 @@ def encode_and_decode(docs: DataFrame, rank_file: str, keep_ids: bool = False) -
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(ranks.value)
-        encoder = Encoder(vocabulary.encode)
+        vocabulary, encoder = _encoder(ranks.value)
         for batch in chunks(batches):
             ids, bounds = encoder(Texts(batch.column("text")))
             spans = list(zip(bounds[:-1].tolist(), bounds[1:].tolist()))

@@ -69,8 +69,9 @@ def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
 class Encoder:
     """Encodes batches of texts with ``encode(list of pieces) -> (ids, ids per piece)``.
 
-    Ids of pieces already seen by the task are reused; the store starts anew
-    when it is full, which costs time and changes no result.
+    Ids of pieces already seen are reused, also by later tasks of the same
+    worker process. The store starts anew when it is full, which costs time
+    and changes no result.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
@@ -86,15 +87,14 @@ class Encoder:
         distinct, at, of = np.unique(hash_bytes(texts.data, starts[:-1], starts[1:]), return_index=True, return_inverse=True)
         if len(self.keys) + len(distinct) > MOST_CACHED:
             self._forget()
-        fresh = at[~np.isin(distinct, self.keys, assume_unique=True)]
-        if len(fresh):
-            data = texts.data.tobytes()
+        place = np.searchsorted(self.keys, distinct)
+        new = np.append(self.keys, np.uint64(0))[place] != distinct
+        if new.any():
+            data, fresh, place = texts.data.tobytes(), at[new], place[new]
             ids, lengths = self.encode([data[a:b] for a, b in zip(starts[fresh].tolist(), starts[fresh + 1].tolist())])
-            keys = np.concatenate([self.keys, hash_bytes(texts.data, starts[fresh], starts[fresh + 1])])
-            order = np.argsort(keys)
-            self.keys = keys[order]
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])[order]
-            self.lengths = np.concatenate([self.lengths, lengths])[order]
+            self.keys = np.insert(self.keys, place, distinct[new])
+            self.starts = np.insert(self.starts, place, len(self.ids) + np.cumsum(lengths) - lengths)
+            self.lengths = np.insert(self.lengths, place, lengths)
             self.ids = np.concatenate([self.ids, ids])
         row = np.searchsorted(self.keys, distinct)[of]
         counts = self.lengths[row]

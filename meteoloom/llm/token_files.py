@@ -15,6 +15,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ def _open(path: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (pa.fs.LocalFileSystem(), path)
 
 
+@lru_cache(1)
 def library_encoder(tokenizer: str) -> Encoder:
     """Encoder that gives each distinct piece to the tokenizers library; ``tokenizer`` is its JSON text."""
     library = Tokenizer.from_str(tokenizer)
