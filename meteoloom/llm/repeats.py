@@ -27,7 +27,7 @@ from meteoloom.llm.pretokens import gather
 WINDOW_WORDS = 13
 BLOCKS_PER_TASK = 4
 NO_ID = np.iinfo(np.int64).max
-_ASK = "block int, bucket int, entries binary"
+ASKED = "block int, bucket int, entries binary"
 
 
 class _Block:
@@ -46,7 +46,7 @@ class _Block:
         self.doc = self.ids[self.words.text_of[self.first]]
 
 
-def _ask(block: int, keys: np.ndarray, docs: np.ndarray, buckets: int) -> pa.Table:
+def ask(block: int, keys: np.ndarray, docs: np.ndarray, buckets: int) -> pa.Table:
     """Each distinct key with the first and last document that hold it here, dealt out by hash."""
     order = np.lexsort((docs, keys))
     keys, docs = keys[order], docs[order]
@@ -62,7 +62,7 @@ def _ask(block: int, keys: np.ndarray, docs: np.ndarray, buckets: int) -> pa.Tab
     })
 
 
-def _answer(batches):
+def answer(batches):
     """For every block, the keys it asked about that several documents hold, with the first of those documents."""
     blocks, parts = [], []
     for batch in batches:
@@ -85,8 +85,8 @@ def _answer(batches):
         yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "answer": pa.array([part.tobytes()], pa.binary())})
 
 
-def _first_documents(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-    """First document of each key, or NO_ID where no other document holds it."""
+def first_holders(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """First holder of each key, or NO_ID where no other one has it."""
     parts = [np.frombuffer(x, np.int64).reshape(2, -1) for x in answers.column("answer").to_pylist()]
     known, first = np.concatenate([np.zeros((2, 0), np.int64), *parts], axis=1)
     if not len(known):
@@ -110,18 +110,18 @@ def without_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFr
 
     def short(group: pa.Table) -> pa.Table:
         own = _Block(group, window_words)
-        return _ask(group.column("block")[0].as_py(), own.short, own.doc, n)
+        return ask(group.column("block")[0].as_py(), own.short, own.doc, n)
 
     def long(group: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(group):
-            return _ask(0, np.zeros(0, np.uint64), np.zeros(0, np.int64), n)
+            return ask(0, np.zeros(0, np.uint64), np.zeros(0, np.int64), n)
         own = _Block(group, window_words)
-        alive = _first_documents(own.short, answers) < NO_ID
-        return _ask(group.column("block")[0].as_py(), own.long[alive], own.doc[alive], n)
+        alive = first_holders(own.short, answers) < NO_ID
+        return ask(group.column("block")[0].as_py(), own.long[alive], own.doc[alive], n)
 
     def remove(group: pa.Table, answers: pa.Table) -> pa.Table:
         own = _Block(group, window_words)
-        gone = own.first[_first_documents(own.long, answers) < own.doc]
+        gone = own.first[first_holders(own.long, answers) < own.doc]
         words, removed = own.words, covered(len(own.words), gone, gone + window_words)
         lengths = (words.ends - words.starts)[~removed] + 1
         kept = gather(np.append(own.texts.data, np.uint8(32)), words.starts[~removed], lengths)
@@ -134,9 +134,9 @@ def without_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFr
         ], names=["doc_id", "n_words", "n_removed", "kept_sha256"])
 
     def answered(asked: DataFrame) -> DataFrame:
-        return asked.repartition(n, "bucket").mapInArrow(_answer, "block int, answer binary")
+        return asked.repartition(n, "bucket").mapInArrow(answer, "block int, answer binary")
 
     by_block = dealt.groupBy("block")
-    shared = answered(by_block.applyInArrow(short, _ASK))
-    repeated = answered(by_block.cogroup(shared.groupBy("block")).applyInArrow(long, _ASK))
+    shared = answered(by_block.applyInArrow(short, ASKED))
+    repeated = answered(by_block.cogroup(shared.groupBy("block")).applyInArrow(long, ASKED))
     return by_block.cogroup(repeated.groupBy("block")).applyInArrow(remove, "doc_id long, n_words long, n_removed long, kept_sha256 string")

@@ -121,3 +121,18 @@ def without_repeats(texts: dict[int, str | None]) -> dict[int, tuple]:
         gone = {at + k for at in range(len(own) - 12) if first[tuple(own[at : at + 13])] < i for k in range(13)}
         out[i] = (len(own), len(gone), sha(" ".join(w for at, w in enumerate(own) if at not in gone)))
     return out
+
+
+def without_repeated_bytes(texts: dict[int, str | None], size: int = 200) -> dict[int, tuple]:
+    """Bytes, removed bytes, removed runs and digest of the rest of every document."""
+    data = {i: (t or "").encode() for i, t in texts.items()}
+    count = Counter(d[at : at + size] for d in data.values() for at in range(len(d) - size + 1))
+    out = {}
+    for i, own in data.items():
+        gone = bytearray(len(own))
+        for at in range(len(own) - size + 1):
+            if count[own[at : at + size]] > 1:
+                gone[at : at + size] = b"\1" * size
+        spans = len(re.findall(b"\1+", bytes(gone)))
+        out[i] = (len(own), sum(gone), spans, sha(bytes(b for b, g in zip(own, gone) if not g)))
+    return out
