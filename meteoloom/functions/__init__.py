@@ -5,7 +5,6 @@ from meteoloom.functions.columns import (
     TWO_PLACES_SCALE,
     canonical_name,
     is_usable,
-    null_safe_same,
     round2,
     to_nine_places,
     weather_id,
@@ -15,7 +14,6 @@ __all__ = [
     "TWO_PLACES_SCALE",
     "canonical_name",
     "is_usable",
-    "null_safe_same",
     "round2",
     "to_nine_places",
     "weather_id",

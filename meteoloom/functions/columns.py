@@ -43,11 +43,6 @@ def weather_id(city: str = "city", day: str = "weather_date") -> Column:
     return F.concat(F.col(city), F.lit("|"), F.date_format(F.col(day), "yyyy-MM-dd"))
 
 
-def null_safe_same(left: list[Column], right: list[Column]) -> Column:
-    """True when the two column lists are equal pairwise, NULL equal to NULL."""
-    return F.struct(*left).eqNullSafe(F.struct(*right))
-
-
 @F.pandas_udf(T.StringType())
 def _canonical(names: pd.Series) -> pd.Series:
     return names.map(

@@ -94,7 +94,7 @@ def apply_snapshot(history: DataFrame, staged: DataFrame, run_ts: str, check: bo
     new = F.col("_side") == 1
     return cmp.filter((F.col("_side") == 0) | F.col("_changed")).select(
         *schemas.STAGED_COLUMNS,
-        F.when(new, F.md5(F.concat_ws("|", F.col("weather_id"), F.date_format(run, "yyyy-MM-dd HH:mm:ss"))))
+        F.when(new, F.md5(F.concat_ws("|", F.col("weather_id"), run.cast("string"))))
         .otherwise(F.col("scd_id"))
         .alias("scd_id"),
         F.when(new, run).otherwise(F.col("updated_at")).alias("updated_at"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from meteoloom import schemas
 
@@ -38,11 +39,6 @@ def per_load_key(loads: DataFrame) -> DataFrame:
     )
 
 
-def conflicts(loads: DataFrame) -> DataFrame:
-    """(ingested_at, city, weather_date) of every key with two different rows in one load."""
-    return per_load_key(loads).filter("_conflict").select("ingested_at", *KEY)
-
-
 def fail_on_conflict(flag: Column, value: Column) -> Column:
     """``value``, or a runtime error when ``flag`` holds; keeps the guard in the plan."""
     return F.when(flag, F.raise_error(F.lit("a load holds two different rows for one city and day"))).otherwise(value)
@@ -206,6 +202,23 @@ def forecast_accuracy(loads: DataFrame) -> DataFrame:
     )
 
 
+def forecast_bias_alerts(loads: DataFrame, max_lead: int = 3, days: int = 7, threshold: float = 0.5) -> DataFrame:
+    """Each city's mean forecast error over its last ``days`` days with short-lead forecasts.
+
+    The window ends at the city's own latest such day. Errors are summed per
+    day first, so a city's window holds one row a day however often it loads.
+    """
+    per_day = forecast_errors(loads).filter(F.col("lead_days") <= max_lead).groupBy(*KEY).agg(
+        F.sum("error").alias("_error"), F.count(F.lit(1)).alias("_n")
+    )
+    last = F.max("weather_date").over(Window.partitionBy("city"))
+    recent = per_day.withColumn("_last", last).filter(F.col("weather_date") > F.date_sub("_last", days))
+    bias = F.round(F.sum("_error") / F.sum("_n"), 9)
+    return recent.groupBy("city").agg(
+        F.max("_last").alias("window_end"), F.sum("_n").alias("forecasts"), bias.alias("recent_bias")
+    ).withColumn("is_alert", F.abs("recent_bias") > threshold)
+
+
 def forecast_skill_by_month(loads: DataFrame) -> DataFrame:
     """Forecast error per city, lead time and calendar month of the forecast day."""
     month = F.trunc(F.col("weather_date"), "month").alias("month")
@@ -247,7 +260,7 @@ def raw_duplicate_keys(raw: DataFrame) -> DataFrame:
 def raw_freshness(raw: DataFrame, as_of: str, max_age_hours: float) -> DataFrame:
     at = F.lit(as_of).cast("timestamp_ntz")
     last = raw.groupBy("city").agg(F.max("ingested_at").alias("last_ingested_at"))
-    age = F.timestamp_diff("SECOND", F.col("last_ingested_at"), at) / 3600.0
+    age = F.timestamp_diff("MICROSECOND", F.col("last_ingested_at"), at) / 3.6e9
     return last.select("city", "last_ingested_at", age.alias("age_hours")).withColumn(
         "is_stale", F.col("age_hours") > max_age_hours
     )

@@ -127,7 +127,7 @@ def replay_history(raw: DataFrame, history: DataFrame, loads: DataFrame, check:
     first_new = F.min(F.when(F.col("_side") == 1, F.col("_run"))).over(key)
     next_new = F.lead("_run").over(order)
     new = F.col("_side") == 1
-    run_text = F.date_format(F.col("_run"), "yyyy-MM-dd HH:mm:ss")
+    run_text = F.col("_run").cast("string")
     return changed.select(
         *schemas.STAGED_COLUMNS,
         F.when(new, F.md5(F.concat_ws("|", F.col("weather_id"), run_text))).otherwise(F.col("scd_id")).alias("scd_id"),

@@ -81,6 +81,16 @@ FORECAST_SKILL_BY_MONTH_SQL = FORECAST_ACCURACY_SQL.replace(
 )
 
 
+FORECAST_BIAS_ALERTS_SQL = FORECAST_ACCURACY_SQL.split("select f.city")[0] + """
+, e as (select f.city, weather_date, f - o as error from f join o using (city, weather_date)
+        where f.weather_date - cast(f.ingested_at as date) <= 3),
+r as (select *, max(weather_date) over (partition by city) as last from e qualify weather_date > last - 7)
+select city, max(last) as window_end, count(*) as forecasts, round(avg(error), 9) as recent_bias,
+  abs(round(avg(error), 9)) > 0.5 as is_alert
+from r group by city
+"""
+
+
 def upsert_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every landed load to the raw table and publish it all or nothing."""
     wh = new_workspace(spark, "upsert_daily")
@@ -117,6 +127,14 @@ def forecast_skill_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
     return L.forecast_skill_by_month(read_loads(spark, folder))
 
 
+def forecast_bias_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Recent short-lead bias per city; the cities beyond the threshold also go to ``forecast_alerts``."""
+    wh = new_workspace(spark, "forecast_bias_alerts")
+    found = wh.publish(L.forecast_bias_alerts(read_loads(spark, folder)), "forecast_bias")
+    wh.publish(found.filter("is_alert"), "forecast_alerts")
+    return found
+
+
 def approx_forecast_error_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return L.approx_forecast_error_quantiles(read_loads(spark, folder))
 

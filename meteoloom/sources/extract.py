@@ -26,6 +26,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "mode": "FAILFAST",
+    "multiLine": "true",
 }
 
 
@@ -33,7 +34,3 @@ def publish_extract(wh: Warehouse, df: DataFrame, name: str, schema: T.StructTyp
     """Write ``df`` as a CSV extract and return it read back with ``schema``."""
     published = wh.publish(df.select(*schema.fieldNames()), name, fmt="csv", **CSV_OPTIONS)
     return published
-
-
-def read_extract(spark, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)

@@ -58,9 +58,22 @@ def fetch_payloads(
     run_ts: str,
     transport: Callable[[dict], tuple[int, str]],
     partitions: int = 8,
+    retries: int = 2,
 ) -> DataFrame:
-    """One saved response per request row: run time, location, status, body."""
-    call = transport
+    """One saved response per request row: run time in whole seconds, location, status, body.
+
+    A request answered with a status other than 200 is sent again, at most
+    ``retries`` times; the last answer is saved.
+    """
+
+    def call(row: dict) -> tuple[int, str]:
+        found = transport(row)
+        for _ in range(retries):
+            if found[0] == 200:
+                break
+            found = transport(row)
+        return found
+
     out_schema = schemas.PAYLOADS
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,7 +81,7 @@ def fetch_payloads(
             results = [call(row) for row in pdf.to_dict("records")]
             yield pd.DataFrame(
                 {
-                    "fetched_at": pd.Series([pd.Timestamp(run_ts)] * len(pdf), dtype="datetime64[us]"),
+                    "fetched_at": pd.Series([pd.Timestamp(run_ts).floor("s")] * len(pdf), dtype="datetime64[us]"),
                     "city": pdf["city"],
                     "latitude": pdf["latitude"],
                     "longitude": pdf["longitude"],

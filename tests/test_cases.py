@@ -15,6 +15,7 @@ from meteoloom.operators import replay as R
 from meteoloom.operators import staging as S
 from meteoloom.operators import summary as Y
 from meteoloom.sources import payloads as P
+from meteoloom.sources.fetch import fetch_payloads
 
 D0 = dt.date(2026, 1, 1)
 T1 = dt.datetime(2026, 1, 10, 6, 0)
@@ -376,3 +377,32 @@ def test_location_list_reads_json_or_falls_back_to_defaults(spark, tmp_path):
     assert (requests[0].past_days, requests[0].forecast_days, requests[0].timezone) == (92, 16, "auto")
     defaults = N.read_locations(spark).collect()
     assert len(defaults) == 2 and all(r.latitude is not None for r in defaults)
+
+
+def test_forecast_bias_window_hangs_on_each_citys_own_days(spark):
+    day = lambda d: dt.date(2026, 1, d)
+    rows = []
+    for city, errors in {"A": {1: 9.0, 8: 1.0, 14: 0.5}, "B": {2: -0.4, 3: -0.6}}.items():
+        for d, error in errors.items():
+            issued = dt.datetime(2026, 1, d) - dt.timedelta(days=2)
+            rows.append(raw_row(city, day(d), mean=10.0 + error, fc=True, at=issued))
+            rows.append(raw_row(city, day(d), mean=90.0, fc=True, at=issued - dt.timedelta(days=2)))
+            rows.append(raw_row(city, day(d), mean=10.0, at=issued + dt.timedelta(days=5)))
+    found = L.forecast_bias_alerts(raw_df(spark, rows + rows[:3])).collect()
+    assert {r["city"]: tuple(r)[1:] for r in found} == {"A": (day(14), 2, 0.75, True), "B": (day(3), 2, -0.5, False)}
+
+
+def test_stale_by_half_a_second(spark):
+    rows = [raw_row("A", dt.date(2026, 1, 1), mean=1.0, at=dt.datetime(2026, 1, 1, 11, 59, 59, 500_000))]
+    assert L.raw_freshness(raw_df(spark, rows), "2026-01-03 00:00:00", 36.0).first()["is_stale"]
+
+
+def test_failed_requests_are_sent_again(spark):
+    def transport(row: dict) -> tuple[int, str]:
+        row["tries"] = row.get("tries", 0) + 1
+        return (200, "{}") if row["tries"] > row["failures"] else (503, "busy")
+
+    requests = spark.createDataFrame([("A", 1.0, 2.0, 0), ("B", 1.0, 2.0, 2), ("C", 1.0, 2.0, 3)], "city string, latitude double, longitude double, failures int")
+    found = fetch_payloads(requests, "2026-01-01 06:00:00.7", transport).collect()
+    assert {r["city"]: r["status"] for r in found} == {"A": 200, "B": 200, "C": 503}
+    assert {r["fetched_at"] for r in found} == {dt.datetime(2026, 1, 1, 6)}

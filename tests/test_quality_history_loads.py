@@ -24,6 +24,7 @@ CASES = [
     (Lo.forecast_revisions_job, Lo.FORECAST_REVISIONS_SQL),
     (Lo.forecast_accuracy_job, Lo.FORECAST_ACCURACY_SQL),
     (Lo.forecast_skill_by_month_job, Lo.FORECAST_SKILL_BY_MONTH_SQL),
+    (Lo.forecast_bias_alerts_job, Lo.FORECAST_BIAS_ALERTS_SQL),
     (Lo.conform_batch_job, Lo.CONFORM_BATCH_SQL),
 ]
 
