@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoloom.llm.arrays import NON_SPACE, Texts, Words, byte_set, chunks, covered, hash_bytes, repeated
-from meteoloom.llm.exchange import stored, with_columns
+from meteoloom.llm.exchange import stored, tasks, with_columns
 
 SYMBOLS = 64
 SLOTS = 64
@@ -187,7 +187,8 @@ def quality_rules(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
     ``base_failed`` marks documents under 50 words or with over half their
     words in repeated three-word windows. ``kept`` is false for those, and
     for documents whose log perplexity lies more than ``band_width`` times
-    the quartile distance from their language's median.
+    the quartile distance from their language's median. The bands are repeated
+    per part, so that a language with most documents spreads over all tasks.
     """
     rows = stored(figures(docs), "quality").withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
@@ -197,7 +198,10 @@ def quality_rules(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
     )
     reach = band_width * F.greatest(F.col("q")[2] - F.col("q")[0], F.lit(MIN_SPREAD))
     inside = F.abs(F.col("log_perplexity") - F.col("q")[1]) <= reach
-    return rows.join(quartiles, F.coalesce("lang", F.lit("")) == F.col("band"), "left").select(
+    parts = tasks(docs.sparkSession)
+    rows = rows.withColumns({"band": F.coalesce("lang", F.lit("")), "part": F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")})
+    spread = quartiles.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.join(spread, ["band", "part"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"),
         F.exp("log_perplexity").alias("perplexity"),
