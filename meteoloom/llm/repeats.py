@@ -56,14 +56,12 @@ def ask(block: int, keys: np.ndarray, docs: np.ndarray, buckets: int) -> pa.Tabl
     bucket = (keys[new] % np.uint64(buckets)).astype(np.int64)
     entries = entries[:, np.argsort(bucket, kind="stable")]
     parts = np.split(entries, np.cumsum(np.bincount(bucket, minlength=buckets))[:-1], axis=1)
-    return pa.table({
-        "block": np.full(buckets, block, np.int32), "bucket": np.arange(buckets, dtype=np.int32),
-        "entries": pa.array([p.tobytes() for p in parts], pa.binary()),
-    })
+    full = np.flatnonzero([p.size for p in parts]).astype(np.int32)
+    return pa.table({"block": np.full(len(full), block, np.int32), "bucket": full, "entries": pa.array([parts[i].tobytes() for i in full], pa.binary())})
 
 
 def answer(batches):
-    """For every block, the keys it asked about that several documents hold, with the first of those documents."""
+    """For every block, the keys it asked about that several documents hold, with the first of those documents; one row a block."""
     blocks, parts = [], []
     for batch in batches:
         blocks += batch.column("block").to_pylist()
@@ -71,7 +69,8 @@ def answer(batches):
     if not parts:
         return
     keys, first, last = np.concatenate(parts, axis=1)
-    asked = np.repeat(np.arange(len(parts)), [p.shape[1] for p in parts])
+    blocks, place = np.unique(np.array(blocks, np.int32), return_inverse=True)
+    asked = np.repeat(place, [p.shape[1] for p in parts])
     order = np.argsort(keys, kind="stable")
     keys, first, last, asked = keys[order], first[order], last[order], asked[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
@@ -81,8 +80,9 @@ def answer(batches):
     shared = first < last
     found, asked = np.stack([keys[shared], first[shared]]), asked[shared]
     found = found[:, np.argsort(asked, kind="stable")]
-    for block, part in zip(blocks, np.split(found, np.cumsum(np.bincount(asked, minlength=len(parts)))[:-1], axis=1)):
-        yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "answer": pa.array([part.tobytes()], pa.binary())})
+    parts = np.split(found, np.cumsum(np.bincount(asked, minlength=len(blocks)))[:-1], axis=1)
+    full = [i for i, part in enumerate(parts) if part.size]
+    yield pa.RecordBatch.from_pydict({"block": blocks[full], "answer": pa.array([parts[i].tobytes() for i in full], pa.binary())})
 
 
 def first_holders(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
