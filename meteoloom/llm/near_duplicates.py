@@ -9,8 +9,10 @@ that distance therefore meets, and most pairs beyond it.
 
 Equal sets count as one document before any lookup. Where documents meet, only
 a spanning forest of the pairs with similar bit sketches is kept, never all
-pairs. Its components hold every possible link, and within them the full sets
-are compared in blocks of bounded size, which again report only forests.
+pairs, and documents that agree in a whole chunk are linked by the first of its
+lookups alone. The components of these links hold every possible link, and within
+them the full sets are compared in blocks of bounded size, which again report
+only forests.
 """
 
 from __future__ import annotations
@@ -67,7 +69,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _keys(buckets: int):
-    """Deal every signature's lookup keys out by hash, as packed arrays of (key, document, sketch)."""
+    """Deal every signature's lookup keys out by hash, as packed arrays of (key, document, sketch, rest).
+
+    The rest is the value that the key leaves out. For a chunk's first key it is the document itself, which no other shares.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,8 +82,10 @@ def _keys(buckets: int):
             sketch[:, : bits.shape[1]] = bits
             terms = mix(values.astype(np.uint64) + _PLACES)
             keys = mix(terms.sum(2, keepdims=True) - terms + _PLACES).ravel()
-            each = VALUES
-            entries = np.stack([keys, np.repeat(batch.column("rep").to_numpy().view(np.uint64), each), np.repeat(sketch.view(np.uint64).ravel(), each)], 1)
+            reps = batch.column("rep").to_numpy().view(np.uint64)
+            rest = values.astype(np.uint64)
+            rest[:, :, 0] = reps[:, None]
+            entries = np.stack([keys, np.repeat(reps, VALUES), np.repeat(sketch.view(np.uint64).ravel(), VALUES), rest.ravel()], 1)
             bucket = keys % np.uint64(buckets)
             entries = entries[np.argsort(bucket, kind="stable")]
             ends = np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
@@ -105,21 +112,26 @@ def forest(n: int, near: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link documents that share a key and have similar sketches; one forest per key."""
+    """Link documents that share a key and have similar sketches; one forest per key.
+
+    Links between equal rests are left to the chunk's first key, where the same two documents meet.
+    """
     packed = b"".join(x for batch in batches for x in batch.column("entries").to_pylist())
-    keys, docs, sketches = np.frombuffer(packed, np.uint64).reshape(-1, 3).T
+    keys, docs, sketches, rests = np.frombuffer(packed, np.uint64).reshape(-1, 4).T
     order = np.argsort(keys, kind="stable")
-    keys, docs, sketches = keys[order], docs[order].view(np.int64), sketches[order]
+    keys, docs, sketches, rests = keys[order], docs[order].view(np.int64), sketches[order], rests[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     sizes = np.diff(np.append(starts, len(keys)))
     pairs = starts[sizes == 2]
     pairs = pairs[np.bitwise_count(sketches[pairs] ^ sketches[pairs + 1]) <= MOST_BITS_APART]
-    links = [np.stack([docs[pairs], docs[pairs + 1]], 1)]
+    links = [np.stack([pairs, pairs + 1], 1)]
     for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
-        own, ids = sketches[start : start + size], docs[start : start + size]
+        own = sketches[start : start + size]
         edges = forest(size, lambda i: np.bitwise_count(own ^ own[i]) <= MOST_BITS_APART)
-        links.append(ids[np.array(edges, np.int64).reshape(-1, 2)])
-    found = np.unique(np.sort(np.concatenate(links), axis=1), axis=0)
+        links.append(start + np.array(edges, np.int64).reshape(-1, 2))
+    links = np.concatenate(links)
+    links = links[rests[links[:, 0]] != rests[links[:, 1]]]
+    found = np.unique(np.sort(docs[links], axis=1), axis=0)
     yield pa.RecordBatch.from_pydict({"a": found[:, 0], "b": found[:, 1]})
 
 
