@@ -8,6 +8,11 @@ new rows, never a mix, and a failed write leaves the table untouched. The
 source may be the table being replaced, because its files are never
 overwritten. Old folders are kept; expiring them is an operator's decision.
 
+Folders are numbered, and Spark marks each with ``_SUCCESS`` once its write has
+committed. The newest marked folder is therefore the table's current version
+for every process that opens the same root, whatever its catalog remembers.
+One process at a time may write under a root.
+
 The workspace root comes from the caller or from the session's
 ``spark.checkpoint.dir``, the shared folder a cluster names for lineage cuts.
 """
@@ -54,7 +59,11 @@ def new_workspace(spark: SparkSession, job: str) -> "Warehouse":
 
 
 class Warehouse:
-    """Named tables under one root folder, each replaced all or nothing."""
+    """Named tables under one root folder, each replaced all or nothing.
+
+    Opening a root that an earlier process wrote to brings back its Parquet
+    tables as they were last published.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "meteoloom"):
         self.spark = spark
@@ -63,6 +72,21 @@ class Warehouse:
         # The database's own folder lives in the workspace too, never in a
         # machine-local default warehouse folder.
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
+        self._numbers: dict[str, int] = {}
+        for name, path in self._published().items():
+            self._switch(name, path, "parquet", {}, spark.read.parquet(path).schema)
+
+    def _published(self) -> dict[str, str]:
+        """Each table's newest committed Parquet folder under the root."""
+        jvm = self.spark.sparkContext._jvm
+        marks = jvm.org.apache.hadoop.fs.Path(f"{self.root}/*/v-*.parquet/_SUCCESS")
+        found = marks.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+        newest = {}
+        for folder in sorted((status.getPath().getParent() for status in found or []), key=lambda f: f.getName()):
+            name = folder.getParent().getName()
+            newest[name] = folder.toString()
+            self._numbers[name] = int(folder.getName().split("-")[1])
+        return newest
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -74,8 +98,9 @@ class Warehouse:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
         return next(r.data_type for r in rows if r.col_name == "Location")
 
-    def fresh_path(self, name: str) -> str:
-        return f"{self.root}/{name}/v-{uuid.uuid4().hex}"
+    def fresh_path(self, name: str, fmt: str) -> str:
+        self._numbers[name] = self._numbers.get(name, 0) + 1
+        return f"{self.root}/{name}/v-{self._numbers[name]:010d}-{uuid.uuid4().hex}.{fmt}"
 
     def publish(self, df: DataFrame, name: str, fmt: str = "parquet", **options: str) -> DataFrame:
         """Write ``df`` to a fresh folder, then switch table ``name`` to it.
@@ -83,27 +108,25 @@ class Warehouse:
         Returns the table as now published. If the write raises, the table
         keeps its previous folder and the error propagates.
         """
-        path = self.fresh_path(name)
+        path = self.fresh_path(name, fmt)
         df.write.format(fmt).options(**options).mode("errorifexists").save(path)
-        self._switch(name, path, df, fmt, options)
+        self._switch(name, path, fmt, options, df.schema)
         return self.table(name)
 
     def attach(self, name: str, path: str, schema, fmt: str = "parquet") -> DataFrame:
         """Point table ``name`` at existing data (read-only use; nothing is copied)."""
-        self._switch(name, path, None, fmt, {}, schema)
+        self._switch(name, path, fmt, {}, schema)
         return self.table(name)
 
-    def _switch(self, name: str, path: str, df, fmt: str, options: dict, schema=None) -> None:
-        if self.exists(name):
+    def _switch(self, name: str, path: str, fmt: str, options: dict, schema) -> None:
+        """Point the catalog table at ``path``; with other columns than before it is registered anew."""
+        columns = [(f.name, f.dataType.simpleString()) for f in schema]
+        if self.exists(name) and columns == [(f.name, f.dataType.simpleString()) for f in self.table(name).schema]:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
         else:
-            self.spark.catalog.createTable(
-                f"{self.database}.{name}",
-                path=path,
-                source=fmt,
-                schema=schema if schema is not None else df.schema,
-                **options,
-            )
+            # The tables are external: dropping one removes its entry, not its files.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self.spark.catalog.createTable(f"{self.database}.{name}", path=path, source=fmt, schema=schema, **options)
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
     def table(self, name: str) -> DataFrame:

@@ -30,3 +30,16 @@ def test_source_may_be_the_table_being_replaced(spark):
     first = wh.location("t")
     wh.publish(wh.table("t"), "t")
     assert wh.location("t") != first  # every publish lands in a fresh folder
+
+
+def test_new_columns_and_new_processes_see_the_last_version(spark):
+    root = tempfile.mkdtemp(prefix="publish-")
+    wh = Warehouse(spark, root, "t_publish_columns")
+    for size in range(1, 13):
+        wh.publish(spark.range(size), "t")
+    assert wh.publish(spark.range(2).withColumn("added", F.lit("x")), "t").columns == ["id", "added"]
+    # A catalog that knows none of the tables stands for a new process.
+    again = Warehouse(spark, root, "t_publish_columns_again")
+    assert [tuple(r) for r in again.table("t").orderBy("id").collect()] == [(0, "x"), (1, "x")]
+    again.publish(spark.range(7), "t")
+    assert Warehouse(spark, root, "t_publish_columns_third").table("t").count() == 7
