@@ -20,6 +20,10 @@ from meteoloom.llm.quality import quality_rules
 from meteoloom.llm.secrets import redact_secrets
 
 
+#: Longer shingles than a plain duplicate search takes: texts that differ in scattered words are both worth keeping.
+SHINGLE_WORDS = 5
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Documents that are not among the rejected ids, by a merge join at every size."""
     return docs.join(rejected.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(docs.columns)
@@ -32,7 +36,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    return _without(docs, near_duplicates(docs, SHINGLE_WORDS).where("NOT kept"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Near-duplicate documents: MinHash signatures joined by Hamming distance, links confirmed on full sets.
 
-A document is the set of its two-word shingles, and documents link when their
-sets have a Jaccard similarity of at least 0.8. Signatures have 60 values of
-16 bits, cut into 12 chunks of five. If two signatures differ in at most 23
+A document is the set of its shingles (runs of two words, or of as many as the
+caller asks for), and documents link when their sets have a Jaccard similarity
+of at least 0.8. Signatures have 60 values of 16 bits, cut into 12 chunks of five. If two signatures differ in at most 23
 values, some chunk differs in at most one (pigeonhole), so every chunk is
 looked up five times, each time without one of its values. Every pair within
 that distance therefore meets, and most pairs beyond it.
@@ -24,29 +24,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoloom.llm.arrays import NON_SPACE, Texts, Words, chunks, mix
+from meteoloom.llm.arrays import NON_SPACE, Texts, Words, chunks, hash_slices, mix
 from meteoloom.llm.exchange import components, stored, tasks
 
 CHUNKS, CHUNK_VALUES = 12, 5
 VALUES = CHUNKS * CHUNK_VALUES
 MOST_BITS_APART = 18
 BLOCK = 256
+SHINGLE_WORDS = 2
 PERCENT = 80
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = np.random.default_rng(12).integers(1, 1 << 63, (CHUNKS, CHUNK_VALUES), dtype=np.uint64)
 
 
-def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct two-word shingles in ascending order, and where each text's start.
+def shingles(texts: Texts, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles of ``size`` words in ascending order, and where each text's start.
 
-    A text of one word has that word as its only shingle; one without words has none.
+    A shorter text has all its words as its only shingle; one without words has none.
     """
     words = Words(texts, NON_SPACE, fold=True)
-    first, hashes = words.windows(words.hashes(), 2)
-    single = words.bounds[:-1][words.counts == 1]
-    hashes = np.concatenate([hashes, mix(words.hashes()[single] + np.uint64(1))])
-    text = words.text_of[np.concatenate([first, single])]
+    own = words.hashes()
+    first, hashes = words.windows(own, size)
+    short = (words.counts > 0) & (words.counts < size)
+    whole = words.bounds[:-1][short]
+    hashes = np.concatenate([hashes, mix(hash_slices(own, whole, words.bounds[1:][short]) + np.uint64(1))])
+    text = words.text_of[np.concatenate([first, whole])]
     order = np.lexsort((hashes, text))
     hashes, text = hashes[order], text[order]
     new = np.ones(len(hashes), bool)
@@ -54,18 +57,21 @@ def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(text[new], np.arange(len(texts) + 1))
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches):
-        hashes, bounds = shingles(Texts(batch.column("text")))
-        full = np.flatnonzero(np.diff(bounds))
-        sums, values = np.zeros(len(batch), np.uint64), np.zeros((len(batch), VALUES), np.uint16)
-        if len(full):
-            sums[full] = np.add.reduceat(mix(hashes), bounds[full])
-            for i, factor in enumerate(_FACTORS):
-                values[full, i] = mix(np.minimum.reduceat(hashes * factor, bounds[full])).astype(np.uint16)
-        yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(sums.view(np.int64)), pa.array([v.tobytes() for v in values], pa.binary())
-        ], names=["doc_id", "n_shingles", "set_hash", "signature"])
+def _sign(size: int):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            hashes, bounds = shingles(Texts(batch.column("text")), size)
+            full = np.flatnonzero(np.diff(bounds))
+            sums, values = np.zeros(len(batch), np.uint64), np.zeros((len(batch), VALUES), np.uint16)
+            if len(full):
+                sums[full] = np.add.reduceat(mix(hashes), bounds[full])
+                for i, factor in enumerate(_FACTORS):
+                    values[full, i] = mix(np.minimum.reduceat(hashes * factor, bounds[full])).astype(np.uint16)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(sums.view(np.int64)), pa.array([v.tobytes() for v in values], pa.binary())
+            ], names=["doc_id", "n_shingles", "set_hash", "signature"])
+
+    return sign
 
 
 def _keys(buckets: int):
@@ -135,11 +141,14 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"a": found[:, 0], "b": found[:, 1]})
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches):
-        hashes, bounds = shingles(Texts(batch.column("text")))
-        sets = pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("component"), batch.column("blocks"), sets], names=["node", "component", "blocks", "shingles"])
+def _sets(size: int):
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            hashes, bounds = shingles(Texts(batch.column("text")), size)
+            sets = pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("component"), batch.column("blocks"), sets], names=["node", "component", "blocks", "shingles"])
+
+    return gather
 
 
 def _confirm(group: pa.Table) -> pa.Table:
@@ -160,14 +169,14 @@ def _confirm(group: pa.Table) -> pa.Table:
     return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: ``n_shingles``, ``component_id`` (smallest linked ``doc_id``) and ``kept``.
 
     ``doc_id`` is an integer. Documents without words or without an id link
     with nothing and are kept; rows that repeat an id share its component.
     """
     spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
-    signed = stored(texts.mapInArrow(_sign, "doc_id long, n_shingles long, set_hash long, signature binary"), "signatures")
+    signed = stored(texts.mapInArrow(_sign(shingle_words), "doc_id long, n_shingles long, set_hash long, signature binary"), "signatures")
     same = ["set_hash", "n_shingles"]
     sets = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.min("signature").alias("signature"))
     n = tasks(spark)
@@ -177,7 +186,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = members.join(blocks, "component")
     full = texts.join(members.hint("merge"), texts["doc_id"] == members["node"]).select("node", "component", "blocks", "text").mapInArrow(
-        _sets, "node long, component long, blocks int, shingles binary"
+        _sets(shingle_words), "node long, component long, blocks int, shingles binary"
     )
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = full.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(

@@ -33,6 +33,14 @@ def test_groups_equal_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_scattered_edits_link_by_two_words_but_stay_in_the_pipeline(spark):
+    words = [f"w{i}" for i in range(200)]
+    edited = [f"x{i}" if i % 25 == 12 else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(words[:199]))], "doc_id long, text string")
+    assert {r["doc_id"] for r in near_duplicates(docs).where("kept").collect()} == {1}
+    assert {r["doc_id"] for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {1, 2}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in exchange.components(edges).collect()}
