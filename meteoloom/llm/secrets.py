@@ -27,12 +27,20 @@ from meteoloom.llm.spans import SPANS
 BASE_KINDS = ["assign", "access", "hex"]
 MIN_VALUE = 12
 
+#: From the BEGIN line to the END line, whatever lies between, but never past another BEGIN line. A key that is cut off
+#: before its END line reaches as far as header lines, key characters and line breaks (also written as \n) go.
+_PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]|-(?!----BEGIN |----END ))*+-----END (?:[A-Z]+ )*PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:(?:\s|\\[nr])++[A-Z][A-Za-z-]*+:(?:[^\n\\]|\\(?![nr]))*+)*+(?:[A-Za-z0-9+/=\s]|\\[nr])*+)"
+)
+
 #: Kind and expression of each rule. Public credential formats follow the three general ones.
 RULES = {
     "assign": r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
-    "private_key": r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END (?:[A-Z]+ )*PRIVATE KEY-----)?",
+    "private_key": _PRIVATE_KEY,
     "hosting_token": r"gh[opsur]_[A-Za-z0-9]{36,}",
     "chat_token": r"xox[abeoprs]-[A-Za-z0-9-]{10,}",
     "cloud_key": r"AIza[A-Za-z0-9_-]{35}",
