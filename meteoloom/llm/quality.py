@@ -1,20 +1,20 @@
-"""Quality rules: repetition and length figures, and an n-gram perplexity band per language.
+"""Quality rules: repetition and length figures, and perplexity limits per language from two models of the corpus.
 
-The language model counts runs of three text symbols over every document of a
+The word model (``word_pairs``) tells ordinary words in a senseless order from
+text. It only sets an upper limit, because copies of a document make its words
+look likely. The spelling model counts runs of three text symbols over every document of a
 language in Spark, smooths them by modified Kneser-Ney, and keeps each order
 as an array of n-gram codes in ascending order with their probabilities. A
 document is rejected when its perplexity lies outside its language's band,
 which is set by the quartiles of all documents of that language.
 
 Symbols are 64 classes of UTF-8 bytes (letters without case, digits as one
-class, common punctuation, and 32 classes for bytes beyond ASCII), and
-languages share 64 model slots, so a model never holds more than 64 * 64**3
-codes however large the corpus is.
+class, common punctuation, and 32 classes for bytes beyond ASCII), and every language
+has a model of its own.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from meteoloom.llm.arrays import NON_SPACE, Texts, Words, byte_set, chunks, covered, hash_bytes, repeated
 from meteoloom.llm.exchange import stored, tasks, with_columns
+from meteoloom.llm.word_pairs import word_perplexity
 
 SYMBOLS = 64
-SLOTS = 64
 ORDER = 3
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -50,9 +50,9 @@ def _symbol_table() -> np.ndarray:
 _SYMBOL = _symbol_table()
 
 
-def slot(lang: str | None) -> int:
-    """Model slot of a language; null counts as a language of its own."""
-    return zlib.crc32((lang or "").encode()) % SLOTS
+def _languages(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The languages of a batch, and the place of each text's among them; null reads as the empty string."""
+    return np.unique(np.array([x or "" for x in batch.column("lang").to_pylist()], object), return_inverse=True)
 
 
 def _codes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -65,17 +65,16 @@ def _codes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
+    totals: dict[str, np.ndarray] = {}
     for batch in chunks(batches):
         codes, text_of = _codes(Texts(batch.column("text")))
-        slots = np.array([slot(x) for x in batch.column("lang").to_pylist()])[text_of] if len(codes) else codes
-        for s in np.unique(slots):
-            counts = np.bincount(codes[slots == s], minlength=SYMBOLS**ORDER)
-            totals[int(s)] = totals.get(int(s), 0) + counts
-    for s, counts in totals.items():
+        langs, place = _languages(batch)
+        for i, lang in enumerate(langs):
+            totals[lang] = totals.get(lang, 0) + np.bincount(codes[place[text_of] == i], minlength=SYMBOLS**ORDER)
+    for lang, counts in totals.items():
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({
-            "slot": np.full(len(seen), s, np.int32), "code": seen.astype(np.int32), "n": counts[seen].astype(np.int64)
+            "lang": pa.array([lang] * len(seen), pa.string()), "code": seen.astype(np.int32), "n": counts[seen].astype(np.int64)
         })
 
 
@@ -92,7 +91,7 @@ def _smooth(counts: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _fit(rows: pd.DataFrame) -> pd.DataFrame:
-    """One slot's model: per order, ascending n-gram codes, their log probabilities, and log context weights."""
+    """One language's model: per order, ascending n-gram codes, their log probabilities, and log context weights."""
     counts = np.zeros(SYMBOLS**ORDER, np.int64)
     counts[rows["code"]] = rows["n"]
     orders = [counts.reshape((SYMBOLS,) * ORDER)]
@@ -103,17 +102,17 @@ def _fit(rows: pd.DataFrame) -> pd.DataFrame:
         lower, weight = _smooth(table, lower)
         codes = np.flatnonzero(table) if order > 1 else np.arange(SYMBOLS)
         out.append((
-            int(rows["slot"].iloc[0]), order, codes.astype(np.int32).tobytes(),
+            rows["lang"].iloc[0], order, codes.astype(np.int32).tobytes(),
             np.log(lower.ravel()[codes]).astype(np.float32).tobytes(), np.log(np.atleast_1d(weight)).astype(np.float32).tobytes(),
         ))
-    return pd.DataFrame(out, columns=["slot", "order", "codes", "logs", "weights"])
+    return pd.DataFrame(out, columns=["lang", "order", "codes", "logs", "weights"])
 
 
 def language_models(docs: DataFrame) -> DataFrame:
-    """Fit one model per language slot over every text of ``docs`` (columns ``text``, ``lang``)."""
-    counts = docs.select("text", "lang").mapInArrow(_count, "slot int, code int, n long")
-    totals = counts.groupBy("slot", "code").agg(F.sum("n").alias("n"))
-    return totals.groupBy("slot").applyInPandas(_fit, "slot int, order int, codes binary, logs binary, weights binary")
+    """Fit one model per language over every text of ``docs`` (columns ``text``, ``lang``)."""
+    counts = docs.select("text", "lang").mapInArrow(_count, "lang string, code int, n long")
+    totals = counts.groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    return totals.groupBy("lang").applyInPandas(_fit, "lang string, order int, codes binary, logs binary, weights binary")
 
 
 def _lookup(orders: list) -> np.ndarray:
@@ -129,15 +128,15 @@ def _lookup(orders: list) -> np.ndarray:
 def figures(docs: DataFrame) -> DataFrame:
     """Every document's length, repetition and perplexity figures.
 
-    Null text counts as empty. Texts under three bytes have no perplexity.
+    ``row`` is carried along. Null text counts as empty. Texts under three bytes have no perplexity.
     """
     models = docs.sparkSession.sparkContext.broadcast([r.asDict() for r in language_models(docs).collect()])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_slot: dict[int, list] = {}
+        by_lang: dict[str, list] = {}
         for row in models.value:
-            by_slot.setdefault(row["slot"], []).append(row)
-        tables = {s: _lookup(rows) for s, rows in by_slot.items()}
+            by_lang.setdefault(row["lang"], []).append(row)
+        tables = {lang: _lookup(rows) for lang, rows in by_lang.items()}
         for batch in chunks(batches):
             texts = Texts(batch.column("text"))
             words = Words(texts, NON_SPACE)
@@ -156,16 +155,16 @@ def figures(docs: DataFrame) -> DataFrame:
             lines = hash_bytes(texts.data, starts, ends) + text_of.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
             codes, code_text = _codes(texts)
-            slots = np.array([slot(x) for x in batch.column("lang").to_pylist()])
+            langs, place = _languages(batch)
             logs = np.zeros(len(codes), np.float32)
-            of = slots[code_text]
-            for s in np.unique(of):
-                logs[of == s] = tables[int(s)][codes[of == s]]
+            of = place[code_text]
+            for i in np.unique(of):
+                logs[of == i] = tables[langs[i]][codes[of == i]]
             runs = np.bincount(code_text, minlength=n)
             mean = -np.bincount(code_text, logs, minlength=n) / np.maximum(runs, 1)
 
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), batch.column("lang"),
+                batch.column("doc_id"), batch.column("row"), batch.column("lang"),
                 pa.array(words.counts.astype(np.int64)),
                 pa.array(texts.per_text(np.flatnonzero(words.inside & (texts.data & 0xC0 != 0x80))).astype(np.int64)),
                 pa.array(texts.per_text(np.flatnonzero(_MARKS[texts.data])).astype(np.int64)),
@@ -175,10 +174,10 @@ def figures(docs: DataFrame) -> DataFrame:
             ], names=schema.names)
 
     schema = with_columns(
-        docs, ("lang", "string"), ("n_words", "long"), ("word_chars", "long"), ("n_symbols", "long"),
+        docs, ("row", "long"), ("lang", "string"), ("n_words", "long"), ("word_chars", "long"), ("n_symbols", "long"),
         ("n_dup_lines", "long"), ("n_repeat_words", "long"), ("log_perplexity", "double"),
     )
-    return docs.select("doc_id", "lang", "text").mapInArrow(measure, schema)
+    return docs.select("doc_id", "row", "lang", "text").mapInArrow(measure, schema)
 
 
 def quality_rules(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
@@ -187,23 +186,30 @@ def quality_rules(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
     ``base_failed`` marks documents under 50 words or with over half their
     words in repeated three-word windows. ``kept`` is false for those, and
     for documents whose log perplexity lies more than ``band_width`` times
-    the quartile distance from their language's median. The bands are repeated
+    the quartile distance from their language's median, or whose word perplexity
+    exceeds the median by more than ``band_width`` times its distance to the upper quartile. The bands are repeated
     per part, so that a language with most documents spreads over all tasks.
     """
-    rows = stored(figures(docs), "quality").withColumn(
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "lang", "text"))  # equal rows have equal figures
+    words = word_perplexity(docs).groupBy("row").agg(F.max("log_word_perplexity").alias("log_word_perplexity"))
+    rows = stored(figures(docs).join(words, "row", "left"), "quality").withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     )
     quartiles = rows.where(~F.col("base_failed")).groupBy(F.coalesce("lang", F.lit("")).alias("band")).agg(
-        F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10000).alias("q")
+        F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10000).alias("q"),
+        F.percentile_approx("log_word_perplexity", [0.5, 0.75], 10000).alias("w"),
     )
+    most = F.col("w")[0] + band_width * F.greatest(F.col("w")[1] - F.col("w")[0], F.lit(MIN_SPREAD))
     reach = band_width * F.greatest(F.col("q")[2] - F.col("q")[0], F.lit(MIN_SPREAD))
-    inside = F.abs(F.col("log_perplexity") - F.col("q")[1]) <= reach
+    inside = F.coalesce(F.abs(F.col("log_perplexity") - F.col("q")[1]) <= reach, F.lit(True))
+    in_order = F.coalesce(F.col("log_word_perplexity") <= most, F.lit(True))
     parts = tasks(docs.sparkSession)
     rows = rows.withColumns({"band": F.coalesce("lang", F.lit("")), "part": F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")})
     spread = quartiles.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     return rows.join(spread, ["band", "part"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"),
+        (~F.col("base_failed") & inside & in_order).alias("kept"),
         F.exp("log_perplexity").alias("perplexity"),
         F.exp(F.col("q")[1] - reach).alias("lower_band"), F.exp(F.col("q")[1] + reach).alias("upper_band"),
+        F.exp("log_word_perplexity").alias("word_perplexity"), F.exp(most).alias("most_word_perplexity"),
     )
