@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoloom.llm import byte_bpe, byte_repeats, decontamination, licenses, near_duplicates, personal_data, quality, repeats, secrets, token_files
+from meteoloom.llm import byte_bpe, byte_repeats, decontamination, exact_duplicates, licenses, near_duplicates, personal_data, quality, repeats, secrets, token_files
 from meteoloom.llm.spans import as_text, count_of, of_kinds
 
 
@@ -81,3 +81,8 @@ def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the byte strings that the corpus holds more than once: counts and a digest of the rest."""
     return byte_repeats.without_repeated_bytes(read(spark, folder))
+
+
+def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of equal texts, and whether it is the one to keep."""
+    return exact_duplicates.exact_duplicates(read(spark, folder))
