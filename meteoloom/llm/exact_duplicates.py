@@ -49,10 +49,10 @@ def _reduce(digest: Callable[[bytes], bytes]):
             for members in groups.values():
                 best = max(members, key=lambda i: (ids[i] is not None, ids[i] or 0, i))
                 home[members], copies[best] = first + best, len(members)
-            copies = pa.array(copies, pa.int64())
+            alone = pa.array([None if n is None else i for i, n in enumerate(copies)], pa.int64())
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(first + np.arange(len(batch))), pa.array(home), pa.array(digests, pa.binary()), copies,
-                pa.compute.if_else(copies.is_valid(), batch.column("text"), None),
+                batch.column("doc_id"), pa.array(first + np.arange(len(batch))), pa.array(home), pa.array(digests, pa.binary()),
+                pa.array(copies, pa.int64()), batch.column("text").take(alone),
             ], names=["doc_id", "row", "home", "digest", "copies", "text"])
             first += len(batch)
 
