@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoloom.llm import byte_bpe, byte_repeats, decontamination, exact_duplicates, licenses, near_duplicates, personal_data, quality, repeats, secrets, token_files
+from meteoloom.llm import alignment, byte_bpe, byte_repeats, decontamination, exact_duplicates, licenses, near_duplicates, personal_data, quality, repeats, secrets, token_files
 from meteoloom.llm.spans import as_text, count_of, of_kinds
 
 
@@ -86,3 +86,9 @@ def repeated_bytes_job(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of equal texts, and whether it is the one to keep."""
     return exact_duplicates.exact_duplicates(read(spark, folder))
+
+
+def aligned_tokens_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens by two public tokenizers match, weighed by the whole corpus."""
+    files = os.environ["TOKENIZER_DIR"]
+    return alignment.aligned_tokens(read(spark, folder), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")

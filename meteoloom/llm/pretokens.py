@@ -67,15 +67,15 @@ def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
 
 
 class Encoder:
-    """Encodes batches of texts with ``encode(list of pieces) -> (ids, ids per piece)``.
+    """Encodes batches of texts, cut by ``split``, with ``encode(list of pieces) -> (ids, ids per piece)``.
 
     Ids of pieces already seen are reused, also by later tasks of the same
     worker process. The store starts anew when it is full, which costs time
     and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], split: Callable = pieces):
+        self.encode, self.split = encode, split
         self._forget()
 
     def _forget(self) -> None:
@@ -83,7 +83,7 @@ class Encoder:
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and where each text's ids start, closed by their number."""
-        starts, bounds = pieces(texts)
+        starts, bounds = self.split(texts)
         distinct, at, of = np.unique(hash_bytes(texts.data, starts[:-1], starts[1:]), return_index=True, return_inverse=True)
         if len(self.keys) + len(distinct) > MOST_CACHED:
             self._forget()
