@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoloom.llm import alignment, byte_bpe, byte_repeats, decontamination, exact_duplicates, licenses, near_duplicates, personal_data, quality, repeats, secrets, token_files
+from meteoloom.llm import alignment, byte_bpe, byte_repeats, collocations, decontamination, exact_duplicates, licenses, near_duplicates, personal_data, quality, repeats, secrets, token_files
 from meteoloom.llm.spans import as_text, count_of, of_kinds
 
 
@@ -92,3 +92,8 @@ def aligned_tokens_job(spark: SparkSession, folder: str) -> DataFrame:
     """How each document's tokens by two public tokenizers match, weighed by the whole corpus."""
     files = os.environ["TOKENIZER_DIR"]
     return alignment.aligned_tokens(read(spark, folder), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")
+
+
+def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two and three words of each language."""
+    return collocations.collocations(read(spark, folder))
