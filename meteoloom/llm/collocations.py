@@ -98,7 +98,7 @@ def phrase_keys(word_keys: np.ndarray, *words: np.ndarray) -> np.ndarray:
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the words of each block and count its words and phrases of two words."""
+    """Number the words of each block."""
     block = TaskContext.get().partitionId() << 32
     for batch in chunks(batches, size=BLOCK_BYTES):
         texts, langs = Texts(batch.column("text")), batch.column("lang").fill_null(UNKNOWN)
@@ -114,38 +114,52 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = np.zeros(len(words) + opens.sum() + 1, np.int64)
         sequence[np.arange(len(words)) + np.cumsum(opens)] = number + 1
 
-        index = Index(sequence)
-        single = index.words()
-        double = index.extended(single, left=True)
-        asked = np.concatenate([keys, phrase_keys(keys, *double.words)])
-        order = np.argsort(asked)
         lengths = (words.ends - words.starts)[at]
         spelled = pa.StringArray.from_buffers(
             len(at), pa.py_buffer(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.py_buffer(gather(words.data, words.starts[at], lengths))
         )
         yield pa.RecordBatch.from_arrays([
-            pa.array([block]), *(pa.array([x], pa.binary()) for x in (
-                pack_keys(asked[order]), pack(np.concatenate([single.counts, double.counts])[order]), pack_keys(keys), pack(sequence), pack(lang_of[at]),
-            )),
-            pa.ListArray.from_arrays([0, len(at)], spelled),
+            pa.array([block]), *(pa.array([x], pa.binary()) for x in (pack_keys(keys), pack(sequence), pack(lang_of[at]))),
+            pc.binary_join(pa.ListArray.from_arrays([0, len(at)], spelled), " "),
             pa.array([[{"lang": n, "n": c} for n, c in zip(names, np.bincount(lang_of, minlength=len(names)).tolist())]], pa.list_(_LANG)),
-        ], names=["block", "keys", "counts", "word_keys", "sequence", "word_langs", "words", "langs"])
+        ], names=["block", "word_keys", "sequence", "word_langs", "words", "langs"])
         block += 1
 
 
-_INDEXED = """block long, keys binary, counts binary, word_keys binary, sequence binary, word_langs binary, words array<string>,
-              langs array<struct<lang: string, n: long>>"""
+_INDEXED = "block long, word_keys binary, sequence binary, word_langs binary, words string, langs array<struct<lang: string, n: long>>"
 _LANG = pa.struct([("lang", pa.string()), ("n", pa.int64())])
-_NUMBERS = ["a", "l1", "r1", "l2", "r2"]
-_PHRASE = "lang: string, phrase: string, a: long, l1: long, r1: long, l2: long, r2: long"
+_PHRASE = "lang string, phrase string, a long, l1 long, r1 long, l2 long, r2 long"
+_NAMES = [column.split()[0] for column in _PHRASE.split(", ")]
 
 
-def _described(block: dict, words: pa.Array, numbers: tuple, counts: dict[str, np.ndarray]) -> pa.Array:
-    """One struct a phrase; ``counts`` may leave numbers out."""
-    langs = pa.array([x["lang"] for x in block["langs"]], pa.string()).take(pa.array(unpack(block["word_langs"])[numbers[0] - 1].astype(np.int64)))
-    text = pc.binary_join_element_wise(*(words.take(pa.array(w - 1)) for w in numbers), " ")
-    missing = pa.nulls(len(text), pa.int64())
-    return pa.StructArray.from_arrays([langs, text, *(pa.array(counts[c]) if c in counts else missing for c in _NUMBERS)], ["lang", "phrase", *_NUMBERS])
+class Block:
+    """A block's words and index, and the sorted keys of its words and phrases of two words."""
+
+    def __init__(self, row: dict):
+        self.words, self.langs = np.array(row["words"].split(" "), object), np.array([x["lang"] for x in row["langs"]], object)
+        self.lang_of, self.word_keys = unpack(row["word_langs"]).astype(np.int64), unpack_keys(row["word_keys"])
+        self.index = Index(unpack(row["sequence"]).astype(np.int64))
+        self.single = self.index.words()
+        self.double = self.index.extended(self.single, left=True)
+        keys = np.concatenate([self.word_keys, phrase_keys(self.word_keys, *self.double.words)])
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    def spelled(self, words: tuple[np.ndarray, ...]) -> list[np.ndarray]:
+        """Each phrase's language and text."""
+        return [self.langs[self.lang_of[words[0] - 1]], self.text(words)]
+
+    def text(self, words: tuple[np.ndarray, ...]) -> np.ndarray:
+        return sum((" " + self.words[w - 1] for w in words[1:]), self.words[words[0] - 1])
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each block's words and phrases of two words."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            own = Block(row)
+            counts = np.concatenate([own.single.counts, own.double.counts])[own.order]
+            yield pa.RecordBatch.from_pydict({"block": [row["block"]], "keys": [pack_keys(own.keys)], "counts": [pack(counts)]})
 
 
 def _extend(min_count: int):
@@ -153,61 +167,58 @@ def _extend(min_count: int):
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(len(batch)):
-                row = batch.slice(i, 1)
-                block, words = row.drop_columns(["words"]).to_pylist()[0], row.column("words").flatten()
-                keys, index = unpack_keys(block["word_keys"]), Index(unpack(block["sequence"]).astype(np.int64))
-                sums, chosen = read_replies(block["replies"])
-                asked = unpack_keys(block["keys"])
-                single = sums[np.searchsorted(asked, keys)]
-                double = index.extended(index.words(), left=True)
-                at = np.searchsorted(asked, phrase_keys(keys, *double.words))
-                frequent = sums[at] >= min_count
-                double, at = double.where(frequent), at[frequent]
-                first, second = double.words
-                pairs = _described(block, words, double.words, {"a": sums[at], "l1": single[first - 1], "r1": single[second - 1]})
-
-                codes = first << 32 | second
+            for row in batch.to_pylist():
+                own = Block(row)
+                place = np.argsort(own.order)
+                sums, chosen = (x[place] for x in read_replies(row["replies"]))
+                single, sums, chosen = sums[: len(own.word_keys)], sums[len(own.word_keys) :], chosen[len(own.word_keys) :]
+                double, chosen, sums = own.double.where(sums >= min_count), chosen[sums >= min_count], sums[sums >= min_count]
+                first, second = (w[chosen] for w in double.words)
+                pairs = [*own.spelled((first, second)), sums[chosen], single[first - 1], single[second - 1]]
+
+                codes = double.words[0] << 32 | double.words[1]
                 order = np.argsort(codes)
-                codes, pair_sums = np.append(codes[order], -1), sums[at][order]
-                triple = index.extended(double, left=False)
+                codes, sums = np.append(codes[order], -1), sums[order]
+                triple = own.index.extended(double, left=False)
                 inner = np.searchsorted(codes[:-1], triple.words[1] << 32 | triple.words[2])
                 both = codes[inner] == triple.words[1] << 32 | triple.words[2]
                 triple, inner = triple.where(both), inner[both]
                 outer = np.searchsorted(codes[:-1], triple.words[0] << 32 | triple.words[1])
-                longer = phrase_keys(keys, *triple.words)
-                order = np.argsort(longer)
-                triples = _described(block, words, triple.words, {
-                    "l1": single[triple.words[0] - 1], "r1": pair_sums[inner], "l2": pair_sums[outer], "r2": single[triple.words[2] - 1],
-                }).take(pa.array(order))
-                pairs = pairs.filter(pa.array(chosen[at]))
-                yield pa.RecordBatch.from_arrays([
-                    row.column("block"), pa.array([pack_keys(longer[order])], pa.binary()), pa.array([pack(triple.counts[order])], pa.binary()),
-                    pa.ListArray.from_arrays([0, len(pairs)], pairs), pa.ListArray.from_arrays([0, len(triples)], triples),
-                ], names=["block", "keys", "counts", "pairs", "triples"])
+                keys = phrase_keys(own.word_keys, *triple.words)
+                order = np.argsort(keys)
+                parts = [own.lang_of[triple.words[0] - 1], single[triple.words[0] - 1], sums[inner], sums[outer], single[triple.words[2] - 1]]
+                yield pa.RecordBatch.from_pydict({
+                    "block": [row["block"]], "keys": [pack_keys(keys[order])], "counts": [pack(triple.counts[order])],
+                    "pairs": pa.array([[dict(zip(_NAMES, p)) for p in zip(*(x.tolist() for x in pairs))]], pa.list_(_PAIR)),
+                    "langs": [own.langs.tolist()], "triples": ["\n".join(own.text(tuple(w[order] for w in triple.words)))],
+                    "parts": [[pack(p[order]) for p in parts]],
+                })
 
     return extend
 
 
+_PAIR = pa.struct([(name, pa.string() if name in ("lang", "phrase") else pa.int64()) for name in _NAMES])
+_EXTENDED = f"""block long, keys binary, counts binary, pairs array<struct<{_PHRASE.replace(" ", ": ").replace(",: ", ", ")}>>,
+                langs array<string>, triples string, parts array<binary>"""
+
+
 def _frequent(min_count: int):
     """Phrases of three words that occur often enough, each from one of its blocks."""
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(len(batch)):
-                sums, chosen = read_replies(batch.column("replies")[i].as_py())
-                wanted = np.flatnonzero(chosen & (sums >= min_count))
-                found = pa.RecordBatch.from_struct_array(batch.column("triples")[i].values.take(pa.array(wanted)))
-                yield found.set_column(2, "a", pa.array(sums[wanted]))
+            for row in batch.to_pylist():
+                sums, chosen = read_replies(row["replies"])
+                wanted = chosen & (sums >= min_count)
+                lang, *parts = (unpack(p).astype(np.int64)[wanted] for p in row["parts"])
+                text = np.array(row["triples"].split("\n"), object)[wanted]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.array(row["langs"], object)[lang], pa.string()), pa.array(text, pa.string()), *map(pa.array, (sums[wanted], *parts))
+                ], names=_NAMES)
 
     return frequent
 
 
-def _blocks(blocks: DataFrame) -> DataFrame:
-    """Blocks with their replies, a few rows at a time because each is large."""
-    return blocks.join(totals(blocks).hint("merge"), "block")
-
-
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
     """All phrases with ``min_count`` occurrences or more, and the number of words ``n`` of each ``lang``.
 
@@ -215,10 +226,9 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
     first word, ``l2`` and ``r2`` when cut after the second.
     """
     indexed = stored(docs.select("text", "lang").mapInArrow(_index, _INDEXED), "phrase-index")
-    extended = stored(_blocks(indexed).mapInArrow(
-        _extend(min_count), f"block long, keys binary, counts binary, pairs array<struct<{_PHRASE}>>, triples array<struct<{_PHRASE}>>"
-    ), "phrase-counts")
-    triples = _blocks(extended.drop("pairs")).select("triples", "replies").mapInArrow(_frequent(min_count), _PHRASE.replace(":", ""))
+    answers = totals(indexed.mapInArrow(_count, "block long, keys binary, counts binary"))
+    extended = stored(indexed.join(answers.hint("merge"), "block").mapInArrow(_extend(min_count), _EXTENDED), "phrase-counts")
+    triples = extended.select("block", "langs", "triples", "parts").join(totals(extended).hint("merge"), "block").mapInArrow(_frequent(min_count), _PHRASE)
     sizes = indexed.select(F.explode("langs").alias("x")).groupBy("x.lang").agg(F.sum("x.n").alias("n"))
     return extended.select(F.inline("pairs")).union(triples), sizes
 

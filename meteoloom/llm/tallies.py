@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +20,13 @@ from meteoloom.llm.exchange import tasks
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Non-negative integers as planes of bytes, as many as the largest value needs, after their number."""
-    width = -(-int(values.max(initial=0)).bit_length() // 8)
-    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes() + b"\0" * (0 if width else len(values))
+    """Non-negative integers as compressed planes of bytes, because high bytes vary little."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    width = data[0] or 1
-    out = np.zeros((max(len(data) - 1, 0) // width, 8), np.uint8)
-    out[:, :width] = np.frombuffer(data, np.uint8, offset=1).reshape(width, -1).T
-    return out.view("<u8").ravel()
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
