@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from meteoloom.llm.arrays import Texts, Words, byte_set, chunks, hash_bytes, mix
 from meteoloom.llm.exchange import stored, tasks
 from meteoloom.llm.pretokens import gather
-from meteoloom.llm.tallies import pack, pack_keys, read_replies, totals, unpack, unpack_keys
+from meteoloom.llm.tallies import pack, pack_keys, read_replies, totals, unpack
 
 MIN_COUNT = 10
 MOST_PHRASES = 2000
@@ -90,6 +91,16 @@ class Index:
         return found.where(word > 0)
 
 
+def _hashes(texts: list[str]) -> np.ndarray:
+    view = Texts(pa.array(texts, pa.string()))
+    return hash_bytes(view.data, view.offsets[:-1], view.offsets[1:]) | np.uint64(1)
+
+
+def _word_keys(hashes: np.ndarray, langs: list[str], lang_of: np.ndarray) -> np.ndarray:
+    """Keys of words, given their hashes, that differ between languages."""
+    return mix(hashes ^ mix(_hashes(langs))[lang_of])
+
+
 def phrase_keys(word_keys: np.ndarray, *words: np.ndarray) -> np.ndarray:
     key = word_keys[words[0] - 1]
     for w in words[1:]:
@@ -104,10 +115,8 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, langs = Texts(batch.column("text")), batch.column("lang").fill_null(UNKNOWN)
         words = Words(texts, _WORD, fold=True)
         names, lang = np.unique(langs.to_numpy(zero_copy_only=False).astype(object), return_inverse=True)
-        seeds = Texts(pa.array(names, pa.string()))
-        seeds = mix(hash_bytes(seeds.data, seeds.offsets[:-1], seeds.offsets[1:]) + np.uint64(1))
         lang_of = lang[words.text_of]
-        keys, at, number = np.unique(mix(words.hashes() ^ seeds[lang_of]), return_index=True, return_inverse=True)
+        _, at, number = np.unique(_word_keys(words.hashes(), names, lang_of), return_index=True, return_inverse=True)
 
         stops = np.concatenate([[0], np.cumsum(_STOPS[texts.data])])[words.starts]
         opens = np.diff(stops, prepend=-1).astype(bool) | np.diff(words.text_of, prepend=-1).astype(bool)
@@ -119,14 +128,14 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             len(at), pa.py_buffer(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.py_buffer(gather(words.data, words.starts[at], lengths))
         )
         yield pa.RecordBatch.from_arrays([
-            pa.array([block]), *(pa.array([x], pa.binary()) for x in (pack_keys(keys), pack(sequence), pack(lang_of[at]))),
+            pa.array([block]), *(pa.array([x], pa.binary()) for x in (pack(sequence), pack(lang_of[at]))),
             pc.binary_join(pa.ListArray.from_arrays([0, len(at)], spelled), " "),
             pa.array([[{"lang": n, "n": c} for n, c in zip(names, np.bincount(lang_of, minlength=len(names)).tolist())]], pa.list_(_LANG)),
-        ], names=["block", "word_keys", "sequence", "word_langs", "words", "langs"])
+        ], names=["block", "sequence", "word_langs", "words", "langs"])
         block += 1
 
 
-_INDEXED = "block long, word_keys binary, sequence binary, word_langs binary, words string, langs array<struct<lang: string, n: long>>"
+_INDEXED = "block long, sequence binary, word_langs binary, words string, langs array<struct<lang: string, n: long>>"
 _LANG = pa.struct([("lang", pa.string()), ("n", pa.int64())])
 _PHRASE = "lang string, phrase string, a long, l1 long, r1 long, l2 long, r2 long"
 _NAMES = [column.split()[0] for column in _PHRASE.split(", ")]
@@ -136,8 +145,9 @@ class Block:
     """A block's words and index, and the sorted keys of its words and phrases of two words."""
 
     def __init__(self, row: dict):
-        self.words, self.langs = np.array(row["words"].split(" "), object), np.array([x["lang"] for x in row["langs"]], object)
-        self.lang_of, self.word_keys = unpack(row["word_langs"]).astype(np.int64), unpack_keys(row["word_keys"])
+        words, langs = row["words"].split(" ") if row["words"] else [], [x["lang"] for x in row["langs"]]
+        self.words, self.langs, self.lang_of = np.array(words, object), np.array(langs, object), unpack(row["word_langs"]).astype(np.int64)
+        self.word_keys = _word_keys(_hashes(words), langs, self.lang_of)
         self.index = Index(unpack(row["sequence"]).astype(np.int64))
         self.single = self.index.words()
         self.double = self.index.extended(self.single, left=True)
@@ -162,61 +172,57 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"block": [row["block"]], "keys": [pack_keys(own.keys)], "counts": [pack(counts)]})
 
 
-def _extend(min_count: int):
+def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Report frequent phrases of two words, and count those of three words that are made of such."""
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                own = Block(row)
-                place = np.argsort(own.order)
-                sums, chosen = (x[place] for x in read_replies(row["replies"]))
-                single, sums, chosen = sums[: len(own.word_keys)], sums[len(own.word_keys) :], chosen[len(own.word_keys) :]
-                double, chosen, sums = own.double.where(sums >= min_count), chosen[sums >= min_count], sums[sums >= min_count]
-                first, second = (w[chosen] for w in double.words)
-                pairs = [*own.spelled((first, second)), sums[chosen], single[first - 1], single[second - 1]]
-
-                codes = double.words[0] << 32 | double.words[1]
-                order = np.argsort(codes)
-                codes, sums = np.append(codes[order], -1), sums[order]
-                triple = own.index.extended(double, left=False)
-                inner = np.searchsorted(codes[:-1], triple.words[1] << 32 | triple.words[2])
-                both = codes[inner] == triple.words[1] << 32 | triple.words[2]
-                triple, inner = triple.where(both), inner[both]
-                outer = np.searchsorted(codes[:-1], triple.words[0] << 32 | triple.words[1])
-                keys = phrase_keys(own.word_keys, *triple.words)
-                order = np.argsort(keys)
-                parts = [own.lang_of[triple.words[0] - 1], single[triple.words[0] - 1], sums[inner], sums[outer], single[triple.words[2] - 1]]
-                yield pa.RecordBatch.from_pydict({
-                    "block": [row["block"]], "keys": [pack_keys(keys[order])], "counts": [pack(triple.counts[order])],
-                    "pairs": pa.array([[dict(zip(_NAMES, p)) for p in zip(*(x.tolist() for x in pairs))]], pa.list_(_PAIR)),
-                    "langs": [own.langs.tolist()], "triples": ["\n".join(own.text(tuple(w[order] for w in triple.words)))],
-                    "parts": [[pack(p[order]) for p in parts]],
-                })
-
-    return extend
+    for batch in batches:
+        for row in batch.to_pylist():
+            own = Block(row)
+            place = np.argsort(own.order)
+            sums, chosen = (x[place] for x in read_replies(row["replies"]))
+            single, sums, chosen = sums[: len(own.word_keys)], sums[len(own.word_keys) :], chosen[len(own.word_keys) :]
+            double, chosen, sums = own.double.where(sums > 0), chosen[sums > 0], sums[sums > 0]
+            first, second = (w[chosen] for w in double.words)
+            pairs = [*own.spelled((first, second)), sums[chosen], single[first - 1], single[second - 1]]
+
+            codes = double.words[0] << 32 | double.words[1]
+            order = np.argsort(codes)
+            codes, sums = np.append(codes[order], -1), sums[order]
+            triple = own.index.extended(double, left=False)
+            inner = np.searchsorted(codes[:-1], triple.words[1] << 32 | triple.words[2])
+            both = codes[inner] == triple.words[1] << 32 | triple.words[2]
+            triple, inner = triple.where(both), inner[both]
+            outer = np.searchsorted(codes[:-1], triple.words[0] << 32 | triple.words[1])
+            # Neighbours share their first words, which keeps the columns small; the keys' places lead from the replies to them.
+            order = np.lexsort(triple.words[::-1])
+            triple, inner, outer = triple.where(order), inner[order], outer[order]
+            keys = phrase_keys(own.word_keys, *triple.words)
+            order = np.argsort(keys)
+            parts = [np.argsort(order), own.lang_of[triple.words[0] - 1], single[triple.words[0] - 1], sums[inner], sums[outer], single[triple.words[2] - 1]]
+            yield pa.RecordBatch.from_pydict({
+                "block": [row["block"]], "keys": [pack_keys(keys[order])], "counts": [pack(triple.counts[order])],
+                "pairs": pa.array([[dict(zip(_NAMES, p)) for p in zip(*(x.tolist() for x in pairs))]], pa.list_(_PAIR)),
+                "langs": [own.langs.tolist()], "triples": [zstandard.compress("\n".join(own.text(triple.words)).encode())],
+                "parts": [[pack(p) for p in parts]],
+            })
 
 
 _PAIR = pa.struct([(name, pa.string() if name in ("lang", "phrase") else pa.int64()) for name in _NAMES])
 _EXTENDED = f"""block long, keys binary, counts binary, pairs array<struct<{_PHRASE.replace(" ", ": ").replace(",: ", ", ")}>>,
-                langs array<string>, triples string, parts array<binary>"""
+                langs array<string>, triples binary, parts array<binary>"""
 
 
-def _frequent(min_count: int):
+def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Phrases of three words that occur often enough, each from one of its blocks."""
-
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                sums, chosen = read_replies(row["replies"])
-                wanted = chosen & (sums >= min_count)
-                lang, *parts = (unpack(p).astype(np.int64)[wanted] for p in row["parts"])
-                text = np.array(row["triples"].split("\n"), object)[wanted]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.array(row["langs"], object)[lang], pa.string()), pa.array(text, pa.string()), *map(pa.array, (sums[wanted], *parts))
-                ], names=_NAMES)
-
-    return frequent
+    for batch in batches:
+        for row in batch.to_pylist():
+            sums, chosen = read_replies(row["replies"])
+            place, *parts = (unpack(p).astype(np.int64) for p in row["parts"])
+            wanted = chosen[place]
+            sums, (lang, *parts) = sums[place][wanted], [p[wanted] for p in parts]
+            text = np.array(zstandard.decompress(row["triples"]).decode().split("\n"), object)[wanted]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.array(row["langs"], object)[lang], pa.string()), pa.array(text, pa.string()), *map(pa.array, (sums, *parts))
+            ], names=_NAMES)
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
@@ -226,9 +232,13 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
     first word, ``l2`` and ``r2`` when cut after the second.
     """
     indexed = stored(docs.select("text", "lang").mapInArrow(_index, _INDEXED), "phrase-index")
-    answers = totals(indexed.mapInArrow(_count, "block long, keys binary, counts binary"))
-    extended = stored(indexed.join(answers.hint("merge"), "block").mapInArrow(_extend(min_count), _EXTENDED), "phrase-counts")
-    triples = extended.select("block", "langs", "triples", "parts").join(totals(extended).hint("merge"), "block").mapInArrow(_frequent(min_count), _PHRASE)
+
+    def frequent(keys: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        return np.where(sums >= min_count, sums, 0)
+
+    answers = totals(indexed.mapInArrow(_count, "block long, keys binary, counts binary"), frequent)
+    extended = stored(indexed.join(answers.hint("merge"), "block").mapInArrow(_extend, _EXTENDED), "phrase-counts")
+    triples = extended.select("block", "langs", "triples", "parts").join(totals(extended, frequent).hint("merge"), "block").mapInArrow(_frequent, _PHRASE)
     sizes = indexed.select(F.explode("langs").alias("x")).groupBy("x.lang").agg(F.sum("x.n").alias("n"))
     return extended.select(F.inline("pairs")).union(triples), sizes
 

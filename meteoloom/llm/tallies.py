@@ -64,8 +64,8 @@ def totals(blocks: DataFrame, reply: Reply = lambda keys, sums: sums) -> DataFra
     ``blocks`` holds ``block`` (a long, unique), ``keys`` (distinct, by
     ``pack_keys``) and ``counts`` (by ``pack``). ``reply`` takes all distinct
     keys of a range with their sums and returns a number for each; keys that share their
-    upper 32 bits always come together. The lowest bit of what is sent back is
-    added here: it is set for one of the blocks that hold the key.
+    upper 32 bits always come together. Zero says that a key is of no interest.
+    For every other key, one of the blocks that hold it is chosen.
     """
     n = tasks(blocks.sparkSession)
 
@@ -77,8 +77,9 @@ def totals(blocks: DataFrame, reply: Reply = lambda keys, sums: sums) -> DataFra
         ordered = keys[order]
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         found = np.empty(len(keys), np.int64)
-        found[order] = np.repeat(2 * reply(ordered[starts], np.add.reduceat(counts[order], starts)), np.diff(np.append(starts, len(keys))))
-        found[order[starts]] += 1
+        replies = reply(ordered[starts], np.add.reduceat(counts[order], starts))
+        found[order] = np.repeat(2 * replies, np.diff(np.append(starts, len(keys))))
+        found[order[starts]] += replies > 0
         ends = np.cumsum([len(p) for p in parts])
         return pa.table([
             group.column("block"), group.column("bucket"), pa.array([pack(x) for x in np.split(found, ends[:-1])], pa.binary())
@@ -90,6 +91,6 @@ def totals(blocks: DataFrame, reply: Reply = lambda keys, sums: sums) -> DataFra
 
 
 def read_replies(replies: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
-    """The reply to each key of a block, and whether this block was chosen for the key."""
+    """The reply to each key of a block, and whether this block is the one chosen for it."""
     found = np.concatenate([np.zeros(0, np.uint64), *map(unpack, replies or [])]).astype(np.int64)
     return found >> 1, found & 1 == 1
