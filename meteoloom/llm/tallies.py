@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from meteoloom.llm.exchange import tasks
 
+BUCKETS_PER_TASK = 4
+
 
 def pack(values: np.ndarray) -> bytes:
     """Non-negative integers as compressed planes of bytes, because high bytes vary little."""
@@ -67,7 +69,7 @@ def totals(blocks: DataFrame, reply: Reply = lambda keys, sums: sums) -> DataFra
     upper 32 bits always come together. Zero says that a key is of no interest.
     For every other key, one of the blocks that hold it is chosen.
     """
-    n = tasks(blocks.sparkSession)
+    n = BUCKETS_PER_TASK * tasks(blocks.sparkSession)
 
     def answer(group: pa.Table) -> pa.Table:
         parts = [unpack_keys(x) for x in group.column("keys").to_pylist()]
