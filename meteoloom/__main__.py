@@ -15,7 +15,7 @@ import argparse
 import importlib
 import sys
 
-PLAN_MODULES = ["daily", "quality", "history", "loads", "ingest", "replay", "streams", "models"]
+PLAN_MODULES = ["daily", "quality", "history", "loads", "ingest", "replay", "runs", "streams", "models"]
 
 
 def find_job(name: str):

@@ -108,6 +108,33 @@ def _normal(ts: str) -> str:
     return ts.replace("T", " ")
 
 
+def judge_versions(history: DataFrame) -> DataFrame:
+    """Every version with what a repair does to it.
+
+    ``repair`` is ``empty`` for a version that ends before it starts or at
+    that instant, ``repeated_start`` for one whose key has a version with the
+    same start that is valid longer, ``overlap`` for one that reaches past the
+    next start, and NULL for a sound one. The first two are removed; the third ends at
+    ``next_start``. Versions of a key are few, so one ordered window decides all.
+    """
+    far = _ts("9999-12-31 00:00:00")
+    empty = F.coalesce(F.col("valid_to") <= F.col("valid_from"), F.lit(False))
+    # Within one start the longest version comes first and empty ones come last.
+    key = Window.partitionBy("weather_id").orderBy("valid_from", empty, F.coalesce("valid_to", far).desc(), "scd_id", *TRACKED)
+    repeated = F.coalesce(F.lag("valid_from").over(key) == F.col("valid_from"), F.lit(False))
+    judged = history.select(*schemas.HISTORY_COLUMNS, F.when(empty, "empty").when(repeated, "repeated_start").alias("_removed"))
+    later = key.rowsBetween(1, Window.unboundedFollowing)
+    judged = judged.withColumn("next_start", F.min(F.when(F.col("_removed").isNull(), F.col("valid_from"))).over(later))
+    overlap = F.coalesce("valid_to", far) > F.col("next_start")
+    return judged.withColumn("repair", F.coalesce("_removed", F.when(overlap, "overlap"))).drop("_removed")
+
+
+def repaired(judged: DataFrame) -> DataFrame:
+    """The history without removed versions, and with overlaps cut short; nothing else changes."""
+    end = F.when(F.col("repair") == "overlap", F.col("next_start")).otherwise(F.col("valid_to"))
+    return judged.where("repair IS NULL OR repair = 'overlap'").withColumn("valid_to", end).select(*schemas.HISTORY_COLUMNS)
+
+
 def history_as_of(history: DataFrame, as_of: str) -> DataFrame:
     t = _ts(as_of)
     return history.filter(

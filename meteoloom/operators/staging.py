@@ -23,6 +23,18 @@ def unusable_rows(raw: DataFrame) -> DataFrame:
     return raw.filter(~is_usable())
 
 
+def with_faults(raw: DataFrame) -> DataFrame:
+    """Raw rows with ``faults``: why a row must fail the data checks, or NULL.
+
+    A comparison with a missing value is no fault.
+    """
+    faults = F.array_compact(F.array(
+        F.when(F.col("temperature_min") > F.col("temperature_max"), "min_above_max"),
+        F.when(F.col("precipitation_sum") < 0, "negative_precipitation"),
+    ))
+    return raw.select(*schemas.RAW_COLUMNS, F.when(F.size(faults) > 0, faults).alias("faults"))
+
+
 def keep_latest(df: DataFrame, keys: list[str], order: str = "ingested_at") -> DataFrame:
     """One row per key: the one with the greatest ``order`` value.
 

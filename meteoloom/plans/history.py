@@ -54,6 +54,17 @@ select s.*, md5(s.weather_id || '|' || '{SNAPSHOT_RUN_TS}') as scd_id,
 from staged s where s.weather_id in (select weather_id from ch)
 """
 
+REPAIR_HISTORY_SQL = """
+with kept as (
+  select * from forecast_snapshot where valid_to is null or valid_to > valid_from
+  qualify row_number() over (partition by weather_id, valid_from order by coalesce(valid_to, timestamp '9999-12-31') desc) = 1
+),
+followed as (select *, lead(valid_from) over (partition by weather_id order by valid_from) as next_start from kept)
+select * exclude (next_start) replace (
+  case when coalesce(valid_to, timestamp '9999-12-31') > next_start then next_start else valid_to end as valid_to)
+from followed
+"""
+
 FORECAST_TO_OBSERVED_FLIPS_SQL = """
 with v as (
   select *,
@@ -117,3 +128,37 @@ def gated_refresh(wh: Warehouse, raw: DataFrame, history: DataFrame, run_ts: str
 def gated_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = new_workspace(spark, "gated_refresh")
     return gated_refresh(wh, read_raw(spark, folder), read_history(spark, folder), SNAPSHOT_RUN_TS)["history"]
+
+
+def repair_history(wh: Warehouse, history: DataFrame) -> DataFrame:
+    """Mend the versions that interrupted runs left open or overlapping.
+
+    What is removed or cut short goes to ``history_repairs`` first, as it was
+    and with the reason. The repaired history is published all or nothing.
+    """
+    judged = H.judge_versions(history)
+    wh.publish(judged.where("repair IS NOT NULL").drop("next_start"), "history_repairs")
+    return wh.publish(H.repaired(judged), "forecast_history")
+
+
+def repair_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return repair_history(new_workspace(spark, "repair_history"), read_history(spark, folder))
+
+
+def release_blocked_run(wh: Warehouse, raw: DataFrame, history: DataFrame, run_ts: str) -> dict[str, DataFrame]:
+    """Repeat a transform run that its checks blocked, without the raw rows that blocked it.
+
+    Rows with a minimum above the maximum or with negative rain move to
+    ``raw_set_aside`` with their reasons; all others stay in ``weather_raw``.
+    Then the run goes its usual way, checks included, so the history grows
+    only if nothing else is wrong.
+    """
+    judged = S.with_faults(raw)
+    wh.publish(judged.where("faults IS NOT NULL"), "raw_set_aside")
+    sound = wh.publish(judged.where("faults IS NULL").drop("faults"), "weather_raw")
+    return gated_refresh(wh, sound, history, run_ts)
+
+
+def release_blocked_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    wh = new_workspace(spark, "release_blocked_run")
+    return release_blocked_run(wh, read_raw(spark, folder), read_history(spark, folder), SNAPSHOT_RUN_TS)["history"]

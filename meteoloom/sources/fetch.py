@@ -16,6 +16,7 @@ retries or repeated actions do not call the API again.
 from __future__ import annotations
 
 import json
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoloom import schemas
+from meteoloom.sources.payloads import classify, parse_payloads
 
 TIMEOUT_SECONDS = 30
 
@@ -93,3 +95,35 @@ def fetch_payloads(
     return requests.repartition(partitions).mapInPandas(fetch, out_schema).select(
         F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), "city", "latitude", "longitude", "status", "body"
     )
+
+
+PLACE = ["city", "latitude", "longitude"]
+
+
+def fetch_in_rounds(
+    requests: DataFrame, run_ts: str, transport: Callable[[dict], tuple[int, str]], keep: Callable[[DataFrame, str], DataFrame],
+    rounds: int = 3, wait_seconds: float = 60, partitions: int = 8,
+) -> tuple[DataFrame, DataFrame]:
+    """Good answers to the requests, parsed, and the requests without one, with the last reason.
+
+    Every round sends only what has no good answer yet, after a wait that gives the API
+    time to recover. An answer is good when its body can be loaded, not just
+    when its status is 200. The transport finds the round's number in the
+    row's ``attempt``. ``keep(df, name)`` stores a round's answers and returns
+    them read back, so no request is sent twice in a round.
+    """
+    answers = []
+    for attempt in range(1, rounds + 1):
+        if attempt > 1:
+            time.sleep(wait_seconds)
+        sent = fetch_payloads(requests.withColumn("attempt", F.lit(attempt)), run_ts, transport, partitions, retries=0)
+        answers.append(keep(classify(parse_payloads(keep(sent, f"responses_{attempt}"))), f"answers_{attempt}"))
+        failed = answers[-1].where("reason IS NOT NULL").groupBy(*PLACE).agg(F.min("reason").alias("reason"))
+        if failed.isEmpty():
+            break
+        same = [requests[c].eqNullSafe(failed[c]) for c in PLACE]
+        requests = requests.join(failed, same, "left_semi")
+    good = answers[0]
+    for more in answers[1:]:
+        good = good.unionByName(more)
+    return good.where("reason IS NULL"), failed
