@@ -37,14 +37,42 @@ _WIDE = {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)}
 _FOLDED = str.maketrans({**_LOOK_ALIKES, **_DIGITS, **_WIDE})
 _FOREIGN = re.compile("[" + "".join(map(re.escape, {**_LOOK_ALIKES, **_DIGITS, **_WIDE})) + "]")
 
-_WORDS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
-_SPELLED = r"(?:plus[\x20-]+)?\b(?:%s)(?:[\x20,-]+(?:%s)){8,}\b" % ("|".join(_WORDS), "|".join(_WORDS))
+#: Number words by value; single digits may also be read out one after the other.
+_UNITS = "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+_DIGIT_WORDS = {w: str(i) for i, w in enumerate(_UNITS[:10])} | {"oh": "0"}
+_VALUES = {w: i for i, w in enumerate(_UNITS)} | {w: 10 * i for i, w in enumerate(_TENS, 2)} | {"hundred": 100}
+_DIGIT, _VALUE = "|".join(_DIGIT_WORDS), "|".join([*_VALUES, "oh"])
+_SPELLED = rf"(?:plus[\x20-]+)?\b(?:{_DIGIT})(?:[\x20,-]+(?:{_DIGIT})){{8,}}\b"
+_NINE_DIGITS = re.compile(_SPELLED)
+_PART = rf"(?:{_VALUE})(?:[\x20-](?:{_VALUE}))*"
+
+#: Domain endings that an address spelled without brackets must have, because "at" and "dot" are also ordinary words.
+_ENDINGS = (
+    "com|org|net|edu|gov|mil|int|info|biz|name|dev|app|io|ai|co|me|tv|eu|uk|us|ca|au|nz|ie|de|fr|es|it|nl|be|ch|at|pt|pl|cz|se|no|dk|fi"
+    "|gr|ro|hu|ru|ua|tr|il|in|jp|kr|cn|hk|sg|br|ar|mx|za"
+)
+_HOST = rf"(?!(?:the|a|an|this|that|my|your)\x20)[a-z0-9-]+(?:\x20dot\x20[a-z0-9-]+)*\x20dot\x20(?:{_ENDINGS})\b(?!\x20dot\x20)"
+_INVISIBLE = "\u00ad\u200b-\u200d\u2060\ufeff"
 _DISGUISE = re.compile(
-    r"(?P<at>\x20?[\[({<]\x20?at\x20?[\])}>]\x20?|(?<=[a-z0-9])\x20at\x20(?=[a-z0-9-]+\x20dot\x20[a-z]))"
-    r"|(?P<dot>\x20?[\[({<]\x20?dot\x20?[\])}>]\x20?|(?<=[a-z0-9])\x20dot\x20(?=[a-z0-9]))"
-    rf"|(?P<number>{_SPELLED})",
+    rf"(?P<at>\x20?[\[({{<]\x20?at\x20?[\])}}>]\x20?|(?<=[a-z0-9])\x20at\x20(?={_HOST}))"
+    rf"|(?P<dot>\x20?[\[({{<]\x20?dot\x20?[\])}}>]\x20?"
+    rf"|(?<=[a-z0-9])\x20dot\x20(?=(?:[a-z0-9-]+\x20dot\x20)*(?:(?:{_ENDINGS})\b|[a-z0-9-]+\x20at\x20{_HOST})))"
+    rf"|(?P<octets>\b{_PART}(?:\x20dot\x20{_PART}){{3}}\b)|(?P<number>{_SPELLED})|(?P<nothing>[{_INVISIBLE}]+)",
     re.IGNORECASE | re.ASCII,
 )
+_DOT, _BRACKETED_AT, _NOTHING = re.compile(r"\bdot\b"), re.compile(r"[\[({<]\x20?at\b"), re.compile(f"[{_INVISIBLE}]")
+
+
+def _octet(words: str) -> str:
+    """The number that words spell, by value or digit by digit."""
+    parts = re.split("[\x20-]", words)
+    if all(w in _DIGIT_WORDS for w in parts):
+        return "".join(_DIGIT_WORDS[w] for w in parts)
+    total = 0
+    for w in parts:
+        total = max(total, 1) * 100 if w == "hundred" else total + _VALUES.get(w, 0)
+    return str(total)
 
 
 def _luhn(digits: str) -> bool:
@@ -74,9 +102,11 @@ def find(text: str) -> list[tuple[str, int, int]]:
 
 
 def _disguised(text: str) -> bool:
-    """Whether a rewriting step may apply: a bracketed "at", a "dot", or nine spelled digits."""
+    """Whether a rewriting step may apply: a bracketed "at", a "dot", an invisible character, or nine spelled digits."""
     text = text.lower()
-    return "dot" in text or re.search(r"[\[({<]\x20?at\b", text) is not None or sum(map(text.count, _WORDS)) > 8
+    if "dot" in text and _DOT.search(text) or _BRACKETED_AT.search(text) or not text.isascii() and _NOTHING.search(text):
+        return True
+    return sum(map(text.count, _DIGIT_WORDS)) > 8 and _NINE_DIGITS.search(text) is not None
 
 
 def plain(text: str) -> tuple[str, list[tuple[int, int, int]]]:
@@ -88,10 +118,12 @@ def plain(text: str) -> tuple[str, list[tuple[int, int, int]]]:
     out, pieces, size, end = [], [], 0, 0
     for m in _DISGUISE.finditer(folded) if _disguised(folded) else ():
         if m["number"]:
-            digits = "".join(_WORDS[w] for w in re.findall("[a-z]+", m[0].lower()) if w in _WORDS)
+            digits = "".join(_DIGIT_WORDS[w] for w in re.findall("[a-z]+", m[0].lower()) if w in _DIGIT_WORDS)
             new = digits if len(digits) >= 13 else "+" + digits
+        elif m["octets"]:
+            new = ".".join(map(_octet, m[0].lower().split(" dot ")))
         else:
-            new = "@" if m["at"] else "."
+            new = "@" if m["at"] else "." if m["dot"] else ""
         for piece, start, stop in ((folded[end : m.start()], end, m.start()), (new, *m.span())):
             out.append(piece)
             pieces.append((size, start, stop))
@@ -116,17 +148,17 @@ def _source(pieces: list[tuple[int, int, int]], length: int, start: int, end: in
 
 
 def with_disguised(text: str, found: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """The plain spans ``found`` in a text and the disguised ones that touch none of their kind, by kind, then start."""
+    """The plain spans ``found`` in a text and the disguised ones that reach beyond them, by kind, then start."""
     found = list(found)
     rewritten, pieces = plain(text)
     if rewritten != text:
         taken = {kind: [s[1:] for s in found if s[0] == kind] for kind in KINDS}
         for kind, start, end in find(rewritten):
             start, end = _source(pieces, len(text), start, end)
-            i = bisect_right(taken[kind], (start, end))
-            if not (i and taken[kind][i - 1][1] > start) and not (i < len(taken[kind]) and taken[kind][i][0] < end):
+            i = bisect_right(taken[kind], (start, len(text)))
+            if not (i and taken[kind][i - 1][1] >= end):
                 found.append((kind, start, end))
-    return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
+    return sorted(found, key=lambda s: (KINDS.index(s[0]), *s[1:]))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
