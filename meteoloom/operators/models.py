@@ -68,6 +68,68 @@ def seasonal_temperature_model(staged: DataFrame, min_rows: int = MIN_FIT_ROWS)
     )
 
 
+# ------------------------------------------------------------ temperature forecast
+
+LEADS = 15
+RECENT = {"week": 7, "month": 30}
+
+
+def _curve(theta_of: Column) -> Column:
+    theta = F.lit(2 * math.pi / YEAR_DAYS) * F.dayofyear(theta_of)
+    return F.col("intercept") + F.col("sin_coef") * F.sin(theta) + F.col("cos_coef") * F.cos(theta)
+
+
+def _departures(observed: DataFrame, curves: DataFrame) -> DataFrame:
+    """Each observed day's departure from its city's seasonal curve, and the mean departure of its last 7 and 30 rows.
+
+    A city without a curve departs from zero instead.
+    """
+    rows = observed.select("city", "weather_date", "temperature_mean").join(curves, "city", "left")
+    curve = F.coalesce(_curve(F.col("weather_date")), F.lit(0.0))
+    series = Window.partitionBy("city").orderBy("weather_date")
+    return rows.withColumn("departure", F.col("temperature_mean") - curve).withColumns({
+        name: F.avg("departure").over(series.rowsBetween(1 - n, 0)) for name, n in RECENT.items()
+    })
+
+
+def train_temperature_forecast(observed: DataFrame, leads: int = LEADS) -> tuple[DataFrame, DataFrame]:
+    """(seasonal curve per city, weights per lead time) from observed staged rows.
+
+    A day's temperature is forecast as the curve on that day plus a share of
+    how far the last week and the last month departed from it. The two shares
+    of each lead time come from least squares over all cities: five sums per
+    lead time, from one grouped aggregate.
+    """
+    curves = seasonal_temperature_model(observed).select("city", "intercept", "sin_coef", "cos_coef")
+    day = F.datediff("weather_date", F.lit("1970-01-01").cast("date"))
+    series = Window.partitionBy("city").orderBy(day)
+    ahead = [F.first("departure").over(series.rangeBetween(k, k)) for k in range(1, leads + 1)]
+    examples = _departures(observed, curves).where("intercept IS NOT NULL").select(*RECENT, F.array(*ahead).alias("ahead"))
+    examples = examples.select(*RECENT, F.posexplode("ahead").alias("lead", "y"))
+    sums = examples.where("y IS NOT NULL").groupBy((F.col("lead") + 1).alias("lead_days")).agg(*(
+        F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}") for a, b in (("week", "week"), ("week", "month"), ("month", "month"), ("week", "y"), ("month", "y"))
+    ))
+    det = F.expr("week_week * month_month - week_month * week_month")
+    return curves, sums.select(
+        "lead_days",
+        F.when(det > 0, F.expr("week_y * month_month - month_y * week_month") / det).otherwise(0.0).alias("week_weight"),
+        F.when(det > 0, F.expr("month_y * week_week - week_y * week_month") / det).otherwise(0.0).alias("month_weight"),
+    )
+
+
+def forecast_temperature(observed: DataFrame, curves: DataFrame, weights: DataFrame, leads: int = LEADS) -> DataFrame:
+    """``predicted_mean`` of every city for the calendar days after its last observed one.
+
+    A city with too few rows for a curve is forecast as the mean of its last 30 rows.
+    """
+    last = _departures(observed, curves).groupBy("city").agg(F.max_by(F.struct(
+        "weather_date", "intercept", "sin_coef", "cos_coef", *RECENT
+    ), "weather_date").alias("last")).select("city", "last.*")
+    days = last.withColumn("lead_days", F.explode(F.sequence(F.lit(1), F.lit(leads)))).withColumn("weather_date", F.expr("date_add(weather_date, lead_days)"))
+    predicted = _curve(F.col("weather_date")) + F.coalesce(F.expr("week * week_weight + month * month_weight"), F.col("month"))
+    return days.join(weights, "lead_days", "left").select("city", "weather_date", "lead_days", F.coalesce(predicted, "month").alias("predicted_mean"))
+
+
 # ------------------------------------------------------------ dry-day classifier
 
 FEATURES = [
@@ -86,30 +148,26 @@ FEATURES = [
 ]
 
 
-def next_day_examples(metrics: DataFrame) -> DataFrame:
-    """Each metrics row with the next row of its city, when that row is the next calendar day.
+def dry_day_examples(metrics: DataFrame) -> DataFrame:
+    """Each metrics row as ``target_date``, with the row of its city before it as features.
 
-    ``label`` is 1.0 when the next day is dry. Missing feature values become 0.
+    ``label`` is 1.0 when the target is dry. ``next_day`` says whether the
+    features are from the day before; after missing days they are older.
+    Missing feature values, and those of a city's first row, are 0.
     """
-    w = Window.partitionBy("city").orderBy("weather_date")
+    before = Window.partitionBy("city").orderBy("weather_date")
     theta = F.lit(2 * math.pi / YEAR_DAYS) * F.dayofyear("weather_date")
-    nxt = F.lead(F.struct("weather_date", "is_dry_day", "is_forecast")).over(w)
-    rows = metrics.select(
+    rows = metrics.withColumns({"season_sin": F.sin(theta), "season_cos": F.cos(theta)})
+    rows = rows.withColumn("_before", F.lag(F.struct("weather_date", "is_forecast", *FEATURES)).over(before))
+    return rows.select(
         "city",
-        "weather_date",
-        "is_forecast",
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES if not c.startswith("season")],
-        F.sin(theta).alias("season_sin"),
-        F.cos(theta).alias("season_cos"),
-        nxt.alias("_next"),
+        F.col("_before.is_forecast").alias("is_forecast"),
+        *[F.coalesce(F.col(f"_before.{c}").cast("double"), F.lit(0.0)).alias(c) for c in FEATURES],
+        F.coalesce(F.datediff("weather_date", "_before.weather_date") == 1, F.lit(False)).alias("next_day"),
+        F.col("weather_date").alias("target_date"),
+        F.col("is_forecast").alias("target_is_forecast"),
+        F.col("is_dry_day").cast("double").alias("label"),
     )
-    consecutive = F.col("_next.weather_date") == F.date_add(F.col("weather_date"), 1)
-    return rows.filter(consecutive).select(
-        "*",
-        F.col("_next.weather_date").alias("target_date"),
-        F.col("_next.is_forecast").alias("target_is_forecast"),
-        F.col("_next.is_dry_day").cast("double").alias("label"),
-    ).drop("_next")
 
 
 def train_dry_day_classifier(examples: DataFrame, max_iter: int = 50, reg: float = 0.01):

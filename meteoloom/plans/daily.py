@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meteoloom.operators import metrics as M
 from meteoloom.operators import staging as S
 from meteoloom.operators import summary as Y
+from meteoloom.operators.climate import monthly_normals
 from meteoloom.sources.publish import Warehouse, new_workspace
 from meteoloom.sources.tables import read_raw
 
@@ -139,3 +140,8 @@ def dedupe_latest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def unusable_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     return S.unusable_rows(read_raw(spark, folder))
+
+
+def climate_normals_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's months against the same calendar month of earlier years."""
+    return monthly_normals(S.stage(read_raw(spark, folder)))

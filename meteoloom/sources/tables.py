@@ -17,6 +17,7 @@ TABLE_SCHEMAS = {
     "payloads": schemas.PAYLOADS,
     "weather_raw": schemas.RAW,
     "daily_loads": schemas.RAW,
+    "later_loads": schemas.RAW,
     "forecast_snapshot": schemas.HISTORY,
 }
 
