@@ -46,7 +46,8 @@ RULES = {
     "cloud_key": r"AIza[A-Za-z0-9_-]{35}",
     "payment_key": r"[rs]k_live_[A-Za-z0-9]{16,}",
     "web_token": r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+",
-    "url_login": r"://[^\s/:@]{1,256}:[^\s/@]{1,256}@",
+    # Both parts end at a slash, so that no character is read for more than one "://".
+    "url_login": r"://[^\s/:@]++:[^\s/@]++@",
 }
 _MOST_STRINGS = 64
 

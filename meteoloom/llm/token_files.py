@@ -23,7 +23,7 @@ import pyarrow.fs
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -44,6 +44,12 @@ def _open(path: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (pa.fs.LocalFileSystem(), path)
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with the file system that Spark takes it to be on, which executors could not tell from a bare path."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+
+
 @lru_cache(1)
 def library_encoder(tokenizer: str) -> Encoder:
     """Encoder that gives each distinct piece to the tokenizers library; ``tokenizer`` is its JSON text."""
@@ -194,7 +200,9 @@ def token_table(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     ``start`` counts the ids of all documents before it.
     """
-    frames = write_tokens(docs, tokenizer_file, f"{workspace_root(docs.sparkSession)}/meteoloom/tokens-{uuid.uuid4().hex}")
+    frames = write_tokens(docs, tokenizer_file, _qualified(docs.sparkSession, f"{workspace_root(docs.sparkSession)}/meteoloom/tokens-{uuid.uuid4().hex}"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = frames.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    return read_tokens(frames).join(files, "part").select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
+    # Frames learn their place among all ids before they are read, so that no row of a document is joined.
+    placed = frames.join(files, "part").withColumn("first", F.col("before") + F.col("first"))
+    return read_tokens(placed).select("doc_id", F.col("place").alias("start"), "n_tokens", "ids_crc32")
