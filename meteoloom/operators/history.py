@@ -119,8 +119,8 @@ def judge_versions(history: DataFrame) -> DataFrame:
     """
     far = _ts("9999-12-31 00:00:00")
     empty = F.coalesce(F.col("valid_to") <= F.col("valid_from"), F.lit(False))
-    # Within one start the longest version comes first and empty ones come last.
-    key = Window.partitionBy("weather_id").orderBy("valid_from", empty, F.coalesce("valid_to", far).desc(), "scd_id", *TRACKED)
+    # Within one start the longest version comes first and empty ones come last; the other columns make the choice repeatable.
+    key = Window.partitionBy("weather_id").orderBy("valid_from", empty, F.coalesce("valid_to", far).desc(), *schemas.HISTORY_COLUMNS)
     repeated = F.coalesce(F.lag("valid_from").over(key) == F.col("valid_from"), F.lit(False))
     judged = history.select(*schemas.HISTORY_COLUMNS, F.when(empty, "empty").when(repeated, "repeated_start").alias("_removed"))
     later = key.rowsBetween(1, Window.unboundedFollowing)

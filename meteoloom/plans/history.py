@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteoloom import schemas
 from meteoloom.operators import history as H
 from meteoloom.operators import staging as S
 from meteoloom.plans.quality import rebuild_and_check
@@ -54,10 +55,11 @@ select s.*, md5(s.weather_id || '|' || '{SNAPSHOT_RUN_TS}') as scd_id,
 from staged s where s.weather_id in (select weather_id from ch)
 """
 
-REPAIR_HISTORY_SQL = """
+REPAIR_HISTORY_SQL = f"""
 with kept as (
   select * from forecast_snapshot where valid_to is null or valid_to > valid_from
-  qualify row_number() over (partition by weather_id, valid_from order by coalesce(valid_to, timestamp '9999-12-31') desc) = 1
+  qualify row_number() over (partition by weather_id, valid_from
+    order by coalesce(valid_to, timestamp '9999-12-31') desc, {", ".join(f"{c} nulls first" for c in schemas.HISTORY_COLUMNS)}) = 1
 ),
 followed as (select *, lead(valid_from) over (partition by weather_id order by valid_from) as next_start from kept)
 select * exclude (next_start) replace (
