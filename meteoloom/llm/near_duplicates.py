@@ -8,7 +8,7 @@ looked up five times, each time without one of its values. Every pair within
 that distance therefore meets, and most pairs beyond it.
 
 Equal sets count as one document before any lookup. Where documents meet, only
-a spanning forest of the pairs with similar bit sketches is kept, never all
+a spanning forest of the pairs with similar sketches is kept, never all
 pairs, and documents that agree in a whole chunk are linked by the first of its
 lookups alone. The components of these links hold every possible link, and within
 them the full sets are compared in blocks of bounded size, which again report
@@ -29,7 +29,7 @@ from meteoloom.llm.exchange import components, stored, tasks
 
 CHUNKS, CHUNK_VALUES = 12, 5
 VALUES = CHUNKS * CHUNK_VALUES
-MOST_BITS_APART = 18
+MOST_APART = 23
 BLOCK = 256
 SHINGLE_WORDS = 2
 PERCENT = 80
@@ -74,6 +74,19 @@ def _sign(size: int):
     return sign
 
 
+def sketches(values: np.ndarray) -> np.ndarray:
+    """Two bits of every signature value, packed into two integers a row."""
+    places = np.arange(0, VALUES, 2, dtype=np.uint64)
+    halves = (values.astype(np.uint64) & np.uint64(3)).reshape(len(values), 2, VALUES // 2)
+    return (halves << places).sum(2, dtype=np.uint64)
+
+
+def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sketches differ in at most as many values as signatures may; no pair within that distance fails."""
+    bits = a ^ b
+    return np.bitwise_count((bits | bits >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(-1) <= MOST_APART
+
+
 def _keys(buckets: int):
     """Deal every signature's lookup keys out by hash, as packed arrays of (key, document, sketch, rest).
 
@@ -83,15 +96,13 @@ def _keys(buckets: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, CHUNKS, CHUNK_VALUES)
-            bits = np.packbits(values.reshape(len(values), -1) & 1, axis=1)
-            sketch = np.zeros((len(values), 8), np.uint8)
-            sketch[:, : bits.shape[1]] = bits
+            sketch = sketches(values.reshape(len(values), VALUES))
             terms = mix(values.astype(np.uint64) + _PLACES)
             keys = mix(terms.sum(2, keepdims=True) - terms + _PLACES).ravel()
             reps = batch.column("rep").to_numpy().view(np.uint64)
             rest = values.astype(np.uint64)
             rest[:, :, 0] = reps[:, None]
-            entries = np.stack([keys, np.repeat(reps, VALUES), np.repeat(sketch.view(np.uint64).ravel(), VALUES), rest.ravel()], 1)
+            entries = np.stack([keys, np.repeat(reps, VALUES), *np.repeat(sketch, VALUES, axis=0).T, rest.ravel()], 1)
             bucket = keys % np.uint64(buckets)
             entries = entries[np.argsort(bucket, kind="stable")]
             ends = np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
@@ -123,17 +134,17 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Links between equal rests are left to the chunk's first key, where the same two documents meet.
     """
     packed = b"".join(x for batch in batches for x in batch.column("entries").to_pylist())
-    keys, docs, sketches, rests = np.frombuffer(packed, np.uint64).reshape(-1, 4).T
-    order = np.argsort(keys, kind="stable")
-    keys, docs, sketches, rests = keys[order], docs[order].view(np.int64), sketches[order], rests[order]
+    entries = np.frombuffer(packed, np.uint64).reshape(-1, 5)
+    entries = entries[np.argsort(entries[:, 0], kind="stable")]
+    keys, docs, sketch, rests = entries[:, 0], entries[:, 1].view(np.int64), entries[:, 2:4], entries[:, 4]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     sizes = np.diff(np.append(starts, len(keys)))
     pairs = starts[sizes == 2]
-    pairs = pairs[np.bitwise_count(sketches[pairs] ^ sketches[pairs + 1]) <= MOST_BITS_APART]
+    pairs = pairs[alike(sketch[pairs], sketch[pairs + 1])]
     links = [np.stack([pairs, pairs + 1], 1)]
     for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
-        own = sketches[start : start + size]
-        edges = forest(size, lambda i: np.bitwise_count(own ^ own[i]) <= MOST_BITS_APART)
+        own = sketch[start : start + size]
+        edges = forest(size, lambda i: alike(own, own[i]))
         links.append(start + np.array(edges, np.int64).reshape(-1, 2))
     links = np.concatenate(links)
     links = links[rests[links[:, 0]] != rests[links[:, 1]]]

@@ -40,7 +40,8 @@ def unpack_keys(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data), dtype=np.uint64)
 
 
-def _deal(buckets: int):
+def deal(buckets: int):
+    """Split every block's keys and counts into ``buckets`` ranges of equal width."""
     edges = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,6 +58,16 @@ def _deal(buckets: int):
     return deal
 
 
+def sums_of(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All distinct keys of one range in ascending order, with their sums over the blocks."""
+    keys = np.concatenate([unpack_keys(x) for x in group.column("keys").to_pylist()])
+    counts = np.concatenate([unpack(x) for x in group.column("counts").to_pylist()]).astype(np.int64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[starts], np.add.reduceat(counts[order], starts)
+
+
 Reply = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -87,7 +98,7 @@ def totals(blocks: DataFrame, reply: Reply = lambda keys, sums: sums) -> DataFra
             group.column("block"), group.column("bucket"), pa.array([pack(x) for x in np.split(found, ends[:-1])], pa.binary())
         ], names=["block", "bucket", "reply"])
 
-    asked = blocks.select("block", "keys", "counts").mapInArrow(_deal(n), "block long, bucket int, keys binary, counts binary")
+    asked = blocks.select("block", "keys", "counts").mapInArrow(deal(n), "block long, bucket int, keys binary, counts binary")
     answered = asked.groupBy("bucket").applyInArrow(answer, "block long, bucket int, reply binary")
     return answered.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "reply")))["reply"].alias("replies"))
 
