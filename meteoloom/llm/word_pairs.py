@@ -28,7 +28,7 @@ from meteoloom.llm.tallies import deal, pack, pack_keys, sums_of, unpack, unpack
 PRIOR = 1e4
 VOCABULARY = 1e6
 COMMON_WORDS = 1 << 20
-COUNTED_BYTES = 1 << 24
+HELD_KEYS = 1 << 21
 MOST_TEXTS = 1 << 14
 
 _WORD_BITS = ~np.uint64(0xFFFF)
@@ -46,10 +46,21 @@ def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each block's first words."""
-    for batch in chunks(batches, size=COUNTED_BYTES):
-        keys, counts = np.unique(_pairs(batch)[1], return_counts=True)
-        yield pa.RecordBatch.from_pydict({"block": [0], "keys": [pack_keys(keys)], "counts": [pack(counts)]})
+    """Count first words, chunk by chunk, and state them once they fill HELD_KEYS places."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def stated() -> pa.RecordBatch:
+        keys, place = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([c for _, c in held]), minlength=len(keys)).astype(np.int64)
+        held.clear()
+        return pa.RecordBatch.from_pydict({"block": [0], "keys": [pack_keys(keys)], "counts": [pack(counts)]})
+
+    for batch in chunks(batches):
+        held.append(np.unique(_pairs(batch)[1], return_counts=True))
+        if sum(len(k) for k, _ in held) >= HELD_KEYS:
+            yield stated()
+    if held:
+        yield stated()
 
 
 def common_words(docs: DataFrame, most: int = COMMON_WORDS) -> tuple[np.ndarray, np.ndarray]:
