@@ -12,7 +12,7 @@ a spanning forest of the pairs with similar sketches is kept, never all
 pairs, and documents that agree in a whole chunk are linked by the first of its
 lookups alone. The components of these links hold every possible link, and within
 them the full sets are compared in blocks of bounded size, which again report
-only forests.
+only forests. Blocks that one common neighbour joins are not compared with each other.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoloom.llm.arrays import NON_SPACE, Texts, Words, chunks, hash_slices, mix
@@ -157,7 +157,7 @@ def _sets(size: int):
         for batch in chunks(batches):
             hashes, bounds = shingles(Texts(batch.column("text")), size)
             sets = pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("component"), batch.column("blocks"), sets], names=["node", "component", "blocks", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("component"), batch.column("places"), sets], names=["node", "component", "places", "shingles"])
 
     return gather
 
@@ -180,6 +180,50 @@ def _confirm(group: pa.Table) -> pa.Table:
     return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
 
 
+def _compared(texts: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """Links between the full sets of members that share a component and one of their ``places`` (pairs of blocks)."""
+    full = texts.join(members.hint("merge"), texts["doc_id"] == members["node"]).select("node", "component", "places", "text").mapInArrow(
+        _sets(size), "node long, component long, places array<struct<i: int, j: int>>, shingles binary"
+    )
+    dealt = full.select("component", "node", "shingles", F.explode("places").alias("place")).select("component", "place.*", "node", "shingles")
+    return dealt.groupBy("component", "i", "j").applyInArrow(_confirm, "a long, b long")
+
+
+def _blocks(rows: Column) -> Column:
+    return F.ceil(rows / BLOCK).cast("int")
+
+
+def _confirmed(texts: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """Components of the exact links inside the candidate components that ``members`` lists.
+
+    First every block is compared with itself and with its component's
+    smallest node, which joins the blocks of a group of near copies at the cost of one
+    set a block. Only where a component is still in several parts are
+    all others compared with its largest part and with each other.
+    """
+    members = members.join(members.groupBy("component").agg(_blocks(F.count("*")).alias("blocks")), "component")
+    hashed = F.xxhash64("node")
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own = F.when(F.col("node") == F.col("component"), everywhere).otherwise(F.array(F.pmod(hashed, "blocks").cast("int")))
+    places = F.transform(own, lambda i: F.struct(i.alias("i"), i.alias("j")))
+    links = stored(_compared(texts, members.withColumn("places", places), size), "confirmed")
+    parts = components(links)
+
+    large = members.where("blocks > 1").select("node", "component").join(parts.select("node", F.col("component").alias("part")), "node", "left")
+    large = large.withColumn("part", F.coalesce("part", "node"))
+    counts = large.groupBy("component", "part").agg(F.count("*").alias("n")).groupBy("component").agg(
+        F.max_by("part", F.struct("n", "part")).alias("main"), _blocks(F.max("n")).alias("main_blocks"), _blocks(F.sum("n") - F.max("n")).alias("blocks")
+    )
+    apart = stored(counts.where("blocks > 0"), "apart")
+    if apart.isEmpty():
+        return parts
+    in_main = F.col("part") == F.col("main")
+    own = F.when(in_main, F.col("blocks") + F.pmod(hashed, "main_blocks")).otherwise(F.pmod(hashed, "blocks")).cast("int")
+    others = F.sequence(F.lit(0), F.col("blocks") - 1 + F.when(in_main, 0).otherwise(F.col("main_blocks")))
+    places = F.transform(others, lambda i: F.struct(F.least(own, i).alias("i"), F.greatest(own, i).alias("j")))
+    return components(links.union(_compared(texts, large.join(apart, "component").withColumn("places", places), size)))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: ``n_shingles``, ``component_id`` (smallest linked ``doc_id``) and ``kept``.
 
@@ -193,18 +237,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     n = tasks(spark)
     met = sets.select("rep", "signature").mapInArrow(_keys(n), "bucket int, entries binary").repartition(n, "bucket").mapInArrow(_meet, "a long, b long")
 
-    members = components(met)
-    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = members.join(blocks, "component")
-    full = texts.join(members.hint("merge"), texts["doc_id"] == members["node"]).select("node", "component", "blocks", "text").mapInArrow(
-        _sets(shingle_words), "node long, component long, blocks int, shingles binary"
-    )
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = full.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "shingles"
-    )
-    links = components(dealt.groupBy("component", "i", "j").applyInArrow(_confirm, "a long, b long"))
-
+    links = _confirmed(texts, components(met), shingle_words)
     classes = sets.join(links, sets["rep"] == links["node"], "left").select(*same, F.coalesce("component", "rep").alias("class_id"))
     found = signed.join(classes, same, "left").withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("class_id")).otherwise(F.col("doc_id")))
     return found.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from meteoloom.llm import exchange, jobs
+from meteoloom.llm import near_duplicates as near_duplicates_module
 from meteoloom.llm.near_duplicates import near_duplicates
 from meteoloom.llm.repeats import without_repeats
 from tests.llm import plain
@@ -33,6 +34,14 @@ def test_groups_equal_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [1, 5, 40])
+def test_groups_larger_than_a_block_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", block)
+    texts = copies()
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_duplicates(docs).collect()} == plain.near_duplicates(texts)
+
+
 def test_scattered_edits_link_by_two_words_but_stay_in_the_pipeline(spark):
     words = [f"w{i}" for i in range(200)]
     edited = [f"x{i}" if i % 25 == 12 else w for i, w in enumerate(words)]
