@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteoloom import schemas
 from meteoloom.operators import loads as L
 from meteoloom.operators import metrics as M
 from meteoloom.operators import replay as R
@@ -13,6 +14,7 @@ from meteoloom.operators import staging as S
 from meteoloom.operators import tails as T
 from meteoloom.plans.history import gated_refresh
 from meteoloom.plans.ingest import attach_raw, ingest
+from meteoloom.sources.parts import PartedTable, by_city
 from meteoloom.sources.publish import Warehouse, new_workspace
 from meteoloom.sources.tables import conform_batch, read_history, read_loads, read_payloads, read_raw
 
@@ -32,26 +34,26 @@ def summary_by_run_job(spark: SparkSession, folder: str) -> DataFrame:
     return R.summaries_as_of(read_raw(spark, folder), read_loads(spark, folder), keep=wh.publish)
 
 
-def refresh_metrics_incrementally(wh: Warehouse, loads: DataFrame) -> DataFrame:
+def refresh_metrics_incrementally(raw: PartedTable, metrics: PartedTable, loads: DataFrame) -> DataFrame:
     """Apply new loads to the raw table and recompute only what they can change.
 
-    A load touches a city only from the earliest day it carries, so for each
-    touched city the metrics before that day stay as published and only the
-    tail is recomputed, with the last 30 unchanged rows as window context and
+    Both tables are kept in parts by city, and only parts that hold a loaded
+    city are read and rewritten. A load touches a city only from the earliest day it
+    carries, so the metrics before that day stay as they are, and only the tail is
+    recomputed, with the last 30 unchanged rows as window context and
     the dry spell running into the tail carried over (``operators.tails``).
-    Untouched cities keep their rows. The raw and the metrics table are each
-    published all or nothing; the new metrics are written before they replace
-    the old.
     """
-    raw = wh.publish(L.upsert_loads(wh.table("weather_raw"), loads, keep=wh.publish), "weather_raw")
-    return wh.publish(T.refresh_metrics(wh.table("daily_metrics"), raw, loads), "daily_metrics")
+    touched = raw.parts_of(loads)
+    raw.replace(L.upsert_loads(raw.read(touched), loads, keep=raw.wh.publish), touched)
+    return metrics.replace(T.refresh_metrics(metrics.read(touched), raw.read(touched), loads), touched)
 
 
 def incremental_metrics_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = new_workspace(spark, "incremental_metrics_refresh")
-    raw = attach_raw(wh, spark, folder)
-    wh.publish(M.daily_metrics(S.stage(raw)), "daily_metrics")
-    return refresh_metrics_incrementally(wh, conform_batch(read_loads(spark, folder)))
+    raw = PartedTable(wh, "weather_raw", schemas.RAW, by_city())
+    metrics = PartedTable(wh, "daily_metrics", schemas.METRICS, by_city())
+    metrics.replace(M.daily_metrics(S.stage(raw.replace(read_raw(spark, folder)))))
+    return refresh_metrics_incrementally(raw, metrics, conform_batch(read_loads(spark, folder)))
 
 
 def daily_cycle(wh: Warehouse, payloads: DataFrame, history: DataFrame, run_ts: str) -> dict[str, DataFrame]:

@@ -6,16 +6,20 @@ spaces or non-Latin letters come back unchanged. A NULL is an empty field and
 an empty string is a quoted empty field. Doubles are written in their
 shortest round-trip form and read back exactly.
 
-Each export goes to a fresh folder and the extract table is switched to it,
-so a reader never sees an earlier extract mixed with a new one.
+An extract folder holds numbered versions. The newest one whose write has
+committed (it has a ``_SUCCESS`` file) is the extract; it replaces all earlier
+ones at once, so a reader never sees two of them mixed. Earlier versions stay until
+whoever owns the folder removes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from meteoloom.sources.publish import Warehouse
+from meteoloom.sources.publish import committed_folders
 
 CSV_OPTIONS = {
     "header": "true",
@@ -29,8 +33,21 @@ CSV_OPTIONS = {
     "multiLine": "true",
 }
 
+# Reading takes a value for absent fields that no text has; by default a quoted empty field would be NULL too.
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0000", "emptyValue": ""}
+
+
+def export_extract(df: DataFrame, folder: str, schema: T.StructType) -> DataFrame:
+    """Replace the extract in ``folder`` by ``df`` and return it read back with ``schema``."""
+    versions = committed_folders(df.sparkSession, f"{folder}/extract-*")
+    number = int(versions[-1].rsplit("/", 1)[1].split("-")[1]) + 1 if versions else 1
+    df.select(*schema.names).write.options(**CSV_OPTIONS).csv(f"{folder}/extract-{number:010d}-{uuid.uuid4().hex}")
+    return read_extract(df.sparkSession, folder, schema)
+
 
-def publish_extract(wh: Warehouse, df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
-    """Write ``df`` as a CSV extract and return it read back with ``schema``."""
-    published = wh.publish(df.select(*schema.fieldNames()), name, fmt="csv", **CSV_OPTIONS)
-    return published
+def read_extract(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The current extract in ``folder``."""
+    versions = committed_folders(spark, f"{folder}/extract-*")
+    if not versions:
+        raise FileNotFoundError(f"no extract in {folder}")
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(versions[-1])

@@ -52,6 +52,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and whose write has committed, ordered by their last name."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted((status.getPath().getParent().toString() for status in found or []), key=lambda path: path.rsplit("/", 1)[1])
+
+
 def new_workspace(spark: SparkSession, job: str) -> "Warehouse":
     """A fresh namespace for one job run under the workspace root."""
     run = uuid.uuid4().hex[:12]
@@ -78,14 +85,11 @@ class Warehouse:
 
     def _published(self) -> dict[str, str]:
         """Each table's newest committed Parquet folder under the root."""
-        jvm = self.spark.sparkContext._jvm
-        marks = jvm.org.apache.hadoop.fs.Path(f"{self.root}/*/v-*.parquet/_SUCCESS")
-        found = marks.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
         newest = {}
-        for folder in sorted((status.getPath().getParent() for status in found or []), key=lambda f: f.getName()):
-            name = folder.getParent().getName()
-            newest[name] = folder.toString()
-            self._numbers[name] = int(folder.getName().split("-")[1])
+        for path in committed_folders(self.spark, f"{self.root}/*/v-*.parquet"):
+            _, name, version = path.rsplit("/", 2)
+            newest[name] = path
+            self._numbers[name] = int(version.split("-")[1])
         return newest
 
     def qualified(self, name: str) -> str:
