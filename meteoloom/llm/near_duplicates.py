@@ -157,7 +157,7 @@ def _sets(size: int):
         for batch in chunks(batches):
             hashes, bounds = shingles(Texts(batch.column("text")), size)
             sets = pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("component"), batch.column("places"), sets], names=["node", "component", "places", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("component"), batch.column("blocks"), sets], names=["node", "component", "blocks", "shingles"])
 
     return gather
 
@@ -180,12 +180,9 @@ def _confirm(group: pa.Table) -> pa.Table:
     return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
 
 
-def _compared(texts: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """Links between the full sets of members that share a component and one of their ``places`` (pairs of blocks)."""
-    full = texts.join(members.hint("merge"), texts["doc_id"] == members["node"]).select("node", "component", "places", "text").mapInArrow(
-        _sets(size), "node long, component long, places array<struct<i: int, j: int>>, shingles binary"
-    )
-    dealt = full.select("component", "node", "shingles", F.explode("places").alias("place")).select("component", "place.*", "node", "shingles")
+def _compared(sets: DataFrame, places: Column) -> DataFrame:
+    """Links between sets that share a component and one of their ``places`` (pairs of blocks)."""
+    dealt = sets.select("component", "node", "shingles", F.explode(places).alias("place")).select("component", "place.*", "node", "shingles")
     return dealt.groupBy("component", "i", "j").applyInArrow(_confirm, "a long, b long")
 
 
@@ -201,15 +198,17 @@ def _confirmed(texts: DataFrame, members: DataFrame, size: int) -> DataFrame:
     set a block. Only where a component is still in several parts are
     all others compared with its largest part and with each other.
     """
-    members = members.join(members.groupBy("component").agg(_blocks(F.count("*")).alias("blocks")), "component")
+    members = members.join(members.groupBy("component").agg(_blocks(F.count("*")).alias("blocks")), "component").hint("merge")
+    sets = stored(texts.join(members, texts["doc_id"] == members["node"]).select("node", "component", "blocks", "text").mapInArrow(
+        _sets(size), "node long, component long, blocks int, shingles binary"
+    ), "sets")
     hashed = F.xxhash64("node")
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     own = F.when(F.col("node") == F.col("component"), everywhere).otherwise(F.array(F.pmod(hashed, "blocks").cast("int")))
-    places = F.transform(own, lambda i: F.struct(i.alias("i"), i.alias("j")))
-    links = stored(_compared(texts, members.withColumn("places", places), size), "confirmed")
+    links = stored(_compared(sets, F.transform(own, lambda i: F.struct(i.alias("i"), i.alias("j")))), "confirmed")
     parts = components(links)
 
-    large = members.where("blocks > 1").select("node", "component").join(parts.select("node", F.col("component").alias("part")), "node", "left")
+    large = sets.where("blocks > 1").select("node", "component").distinct().join(parts.select("node", F.col("component").alias("part")), "node", "left")
     large = large.withColumn("part", F.coalesce("part", "node"))
     counts = large.groupBy("component", "part").agg(F.count("*").alias("n")).groupBy("component").agg(
         F.max_by("part", F.struct("n", "part")).alias("main"), _blocks(F.max("n")).alias("main_blocks"), _blocks(F.sum("n") - F.max("n")).alias("blocks")
@@ -221,7 +220,8 @@ def _confirmed(texts: DataFrame, members: DataFrame, size: int) -> DataFrame:
     own = F.when(in_main, F.col("blocks") + F.pmod(hashed, "main_blocks")).otherwise(F.pmod(hashed, "blocks")).cast("int")
     others = F.sequence(F.lit(0), F.col("blocks") - 1 + F.when(in_main, 0).otherwise(F.col("main_blocks")))
     places = F.transform(others, lambda i: F.struct(F.least(own, i).alias("i"), F.greatest(own, i).alias("j")))
-    return components(links.union(_compared(texts, large.join(apart, "component").withColumn("places", places), size)))
+    open_sets = sets.where("blocks > 1").select("node", "shingles").join(large.join(apart, "component"), "node")
+    return components(links.union(_compared(open_sets, places)))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
