@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoloom import schemas
+from meteoloom.functions.columns import round2, to_nine_places
 
 TRACKED = schemas.TRACKED
 
@@ -181,3 +182,39 @@ def forecast_to_observed_flips(history: DataFrame) -> DataFrame:
         F.col("f.temperature_mean").alias("observed_mean"),
         (F.col("f.temperature_mean") - F.col("f._last_fc")).alias("forecast_error"),
     )
+
+
+def forecast_ranges(history: DataFrame, today: str) -> DataFrame:
+    """The range that 80 % of past errors with the same lead time give each forecast, as known at noon of ``today``.
+
+    A version counts at every noon it was the newest valid one. Errors are counted by value
+    before they are ranked, so a lead time's ranking has one row for each different
+    error. Keys with two versions sharing a start are left out.
+    """
+    keys = history.groupBy("weather_id").agg(
+        F.expr("max_by(temperature_mean, valid_from) FILTER (WHERE NOT is_forecast)").alias("observed"),
+        (F.count("*") == F.count_distinct("valid_from")).alias("_ordered"),
+    ).where("_ordered")
+    day = F.lit(today).cast("date")
+    first = F.expr("to_date(valid_from + INTERVAL '12' HOUR - INTERVAL '0.000001' SECOND)")
+    last = F.least(F.expr("to_date(valid_to - INTERVAL '12' HOUR - INTERVAL '0.000001' SECOND)"), F.col("weather_date"), day)
+    noons = F.when(first <= last, F.sequence(first, last))
+    version = F.struct("city", "weather_date", "is_forecast", "temperature_mean")
+    known = history.withColumn("day", F.explode(noons)).groupBy("weather_id", "day").agg(F.max_by(version, "valid_from").alias("v"))
+    known = known.select("weather_id", "day", "v.*").where("is_forecast").withColumn("lead_days", F.date_diff("weather_date", "day"))
+
+    past = known.where(F.col("day") < day).join(keys, "weather_id").withColumn("error", to_nine_places(F.col("observed") - F.col("temperature_mean")))
+    counts = past.where("error IS NOT NULL").groupBy("lead_days", "error").agg(F.count("*").alias("n"))
+    lead = Window.partitionBy("lead_days")
+    ranked = counts.withColumn("upto", F.sum("n").over(lead.orderBy("error"))).withColumn("past_errors", F.sum("n").over(lead))
+    quantiles = ranked.groupBy("lead_days").agg(
+        F.max("past_errors").alias("past_errors"),
+        F.expr("min(error) FILTER (WHERE 10 * upto >= past_errors)").cast("double").alias("low"),
+        F.expr("min(error) FILTER (WHERE 10 * upto >= 9 * past_errors)").cast("double").alias("high"),
+    )
+    now = known.where(F.col("day") == day).join(keys.select("weather_id"), "weather_id").join(quantiles, "lead_days", "left")
+    mean = F.col("temperature_mean")
+    return now.select(
+        "weather_id", "city", "weather_date", "lead_days", mean.alias("forecast_mean"), round2(mean + F.col("low")).alias("low_mean"),
+        round2(mean + F.col("high")).alias("high_mean"), F.coalesce("past_errors", F.lit(0)).cast("long").alias("past_errors"),
+    )

@@ -14,6 +14,7 @@ from meteoloom.sources.tables import read_history, read_raw
 
 SNAPSHOT_RUN_TS = "2026-03-02 06:10:00"
 AS_OF = "2026-02-15 12:00:00"
+RANGES_DAY = "2026-03-01"
 
 _TRACKED_SAME = " and ".join(
     f"o.{c} is not distinct from s.{c}"
@@ -37,6 +38,23 @@ select * from forecast_snapshot
 where valid_from <= timestamp '{AS_OF}' and (valid_to is null or timestamp '{AS_OF}' < valid_to)
 """
 
+FORECAST_RANGES_SQL = f"""
+with h as (select * from forecast_snapshot
+           qualify count(*) over (partition by weather_id) = count(distinct valid_from) over (partition by weather_id)),
+days as (select cast(d as date) as day from generate_series(timestamp '2015-01-01', timestamp '{RANGES_DAY}', interval 1 day) t(d)),
+k as (select h.*, day, weather_date - day as lead_days from h join days
+      on valid_from <= day + interval 12 hour and (valid_to is null or day + interval 12 hour < valid_to) and day <= weather_date
+      qualify row_number() over (partition by weather_id, day order by valid_from desc) = 1),
+o as (select weather_id, arg_max_null(temperature_mean, valid_from) as o from h where not is_forecast group by all),
+q as (select lead_days, count(*) as n, quantile_disc(e, 0.1) as low, quantile_disc(e, 0.9) as high
+      from (select lead_days, round(o - temperature_mean, 9) as e from k join o using (weather_id) where is_forecast and day < date '{RANGES_DAY}')
+      where e is not null group by all)
+select weather_id, city, weather_date, cast(lead_days as integer) as lead_days, temperature_mean as forecast_mean,
+  round(cast(temperature_mean + low as decimal(28, 9)), 2)::double as low_mean,
+  round(cast(temperature_mean + high as decimal(28, 9)), 2)::double as high_mean, coalesce(n, 0) as past_errors
+from k left join q using (lead_days) where is_forecast and day = date '{RANGES_DAY}'
+"""
+
 SNAPSHOT_HISTORY_SQL = f"""
 with o as (select * from forecast_snapshot where valid_to is null),
 cmp as (
@@ -164,3 +182,7 @@ def release_blocked_run(wh: Warehouse, raw: DataFrame, history: DataFrame, run_t
 def release_blocked_run_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = new_workspace(spark, "release_blocked_run")
     return release_blocked_run(wh, read_raw(spark, folder), read_history(spark, folder), SNAPSHOT_RUN_TS)["history"]
+
+
+def forecast_ranges_job(spark: SparkSession, folder: str) -> DataFrame:
+    return H.forecast_ranges(read_history(spark, folder), RANGES_DAY)

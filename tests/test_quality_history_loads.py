@@ -19,6 +19,7 @@ CASES = [
     (Q.location_conflicts_job, Q.LOCATION_CONFLICTS_SQL),
     (Q.location_name_variants_job, Q.LOCATION_NAME_VARIANTS_SQL),
     (Hi.history_as_of_job, Hi.HISTORY_AS_OF_SQL),
+    (Hi.forecast_ranges_job, Hi.FORECAST_RANGES_SQL),
     (Hi.forecast_to_observed_flips_job, Hi.FORECAST_TO_OBSERVED_FLIPS_SQL),
     (Hi.repair_history_job, Hi.REPAIR_HISTORY_SQL),
     (Lo.load_audit_job, Lo.LOAD_AUDIT_SQL),
