@@ -50,17 +50,18 @@ def keep_latest(df: DataFrame, keys: list[str], order: str = "ingested_at") -> D
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def stage(raw: DataFrame, *extra: str) -> DataFrame:
+def stage(raw: DataFrame, *extra: str, along: tuple = ("city",)) -> DataFrame:
     """The staged view: usable, newest per (city, day), keyed, filled, renamed.
 
     ``extra`` columns (such as an as-of date) lead the key, so several
-    versions of the raw table are staged at once.
+    versions of the raw table are staged at once. The rows are shuffled on
+    ``extra`` and ``along``; all rows of a city must agree in ``along``.
     """
     usable = usable_rows(raw.select(*extra, *schemas.RAW_COLUMNS))
-    # The pick shuffles on (city, day) after a map-side top-1, so even a table
-    # made mostly of copies of a few keys is reduced before it travels; the
-    # per-city windows downstream then shuffle at most one row per key.
-    latest = keep_latest(usable, [*extra, *schemas.KEY])
+    # A raw table holds few copies of a key, so its rows travel once, by city:
+    # the pick and all per-city windows downstream share that shuffle and its
+    # sort, and no unshuffled file is sorted whole.
+    latest = keep_latest(usable.repartition(*extra, *along), [*extra, *schemas.KEY])
     return to_staged(latest, *extra)
 
 

@@ -12,7 +12,11 @@ from meteoloom.operators import replay as R
 from meteoloom.operators import staging as S
 from meteoloom.operators import summary as Y
 from meteoloom.plans import daily as D
-from meteoloom.sources.tables import conform_batch, read_history, read_loads, read_raw
+from meteoloom.plans import models, quality
+from meteoloom.sources import payloads as P
+from meteoloom.sources.parts import PartedTable, by_city
+from meteoloom.sources.publish import new_workspace
+from meteoloom.sources.tables import conform_batch, read_history, read_loads, read_payloads, read_raw
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas|PythonUDF")
 
@@ -32,10 +36,10 @@ def folder(data_dir):
 
 def test_metrics_and_summary_share_the_staging_shuffles(spark, folder):
     metrics = M.daily_metrics(S.stage(read_raw(spark, folder)))
-    # One shuffle on (city, day) after a map-side top-1, one on city for all windows.
-    assert _exchanges(_plan(metrics)) == 2
+    # One shuffle on city serves the pick of the newest row and all windows.
+    assert _exchanges(_plan(metrics)) == 1
     # The summary is grouped by city on top of that and adds no shuffle.
-    assert _exchanges(_plan(Y.location_summary(metrics))) == 2
+    assert _exchanges(_plan(Y.location_summary(metrics))) == 1
 
 
 @pytest.mark.parametrize(
