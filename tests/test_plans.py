@@ -65,6 +65,10 @@ def test_snapshot_is_one_shuffle_by_key_over_history_and_staged(spark, folder):
     assert _exchanges(plan) == 2
 
 
+def test_load_rows_are_shuffled_once(spark, folder):
+    assert _exchanges(_plan(L.latest_per_key(read_loads(spark, folder)))) == 1
+
+
 def test_dashboard_city_filter_reaches_the_scan(spark, folder):
     plan = D.dashboard_slice_job(spark, folder)._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
