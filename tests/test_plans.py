@@ -69,6 +69,12 @@ def test_load_rows_are_shuffled_once(spark, folder):
     assert _exchanges(_plan(L.latest_per_key(read_loads(spark, folder)))) == 1
 
 
+def test_upsert_and_staging_shuffle_the_raw_table_once(spark, folder):
+    latest = L.latest_per_key(read_loads(spark, folder))
+    # One shuffle of the load rows, one of the raw table with the latest of them.
+    assert _exchanges(_plan(M.daily_metrics(S.stage(L.upsert(read_raw(spark, folder), latest))))) == 2
+
+
 def test_dashboard_city_filter_reaches_the_scan(spark, folder):
     plan = D.dashboard_slice_job(spark, folder)._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
