@@ -57,7 +57,9 @@ def dry_day_classifier(raw: DataFrame, latest: DataFrame) -> DataFrame:
 
     ``forecast_dry`` is the forecast's own dry flag, for comparison.
     """
-    model = Mo.train_dry_day_classifier(observed_examples(M.daily_metrics(S.stage(raw))))
+    examples = observed_examples(M.daily_metrics(S.stage(raw))).select(*Mo.FEATURES, "label").persist()  # every training step reads them
+    model = Mo.train_dry_day_classifier(examples)
+    examples.unpersist()
     scored = Mo.score_dry_days(model, Mo.dry_day_examples(M.daily_metrics(latest)).where("target_is_forecast"))
     return scored.select(
         "city", F.col("target_date").alias("weather_date"), "p_dry", "predicted_dry", "forecast_dry"

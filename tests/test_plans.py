@@ -86,3 +86,11 @@ def test_dashboard_city_filter_reaches_the_scan(spark, folder):
 def test_scans_read_only_needed_columns(spark, folder):
     plan = _plan(L.raw_freshness(read_raw(spark, folder), "2026-03-02 06:00:00", 36.0))
     assert re.search(r"ReadSchema: struct<city:string,ingested_at:timestamp_ntz>", plan)
+
+
+def test_classifier_trains_on_cached_examples(spark, folder, monkeypatch):
+    train, seen = models.Mo.train_dry_day_classifier, []
+    monkeypatch.setattr(models.Mo, "train_dry_day_classifier", lambda rows: seen.append((rows, rows.storageLevel.useMemory)) or train(rows))
+    models.dry_day_classifier_job(spark, folder)
+    rows, cached = seen[0]
+    assert cached and not rows.storageLevel.useMemory
