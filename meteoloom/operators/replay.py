@@ -14,9 +14,10 @@ sequence of staged states:
 A new version opens at a state that differs, in the tracked columns, from the
 previous present state (for the first one: from the key's open versions in
 the starting history, or when there is none). Each new version closes at the
-next one. That is one shuffle by ``weather_id`` and two ordered windows, for
+next one. That is one shuffle by (city, day) and a few ordered windows, for
 any number of loads, and a location refreshed every few minutes spreads over
-many tasks because the key includes the day.
+many tasks because the key includes the day. Rows that landed twice meet in the
+same windows, and versions that were closed before the first run pass by them.
 
 **As-of raw tables.** The raw table as it stood after all loads up to a
 given date is, per key, the row of the latest load on or before that date,
@@ -67,9 +68,8 @@ def replay_history(raw: DataFrame, history: DataFrame, loads: DataFrame, check:
     """The history after one snapshot run per load, in ascending load time."""
     if check:
         check_runs_after(history, loads)
-    rows = _load_rows(loads)
     # The first run's time is one value, read with a tiny aggregate.
-    first_run = rows.agg(F.min("ingested_at")).collect()[0][0]
+    first_run = loads.agg(F.min("ingested_at")).collect()[0][0]
     if first_run is None:
         return history.select(*schemas.HISTORY_COLUMNS)  # no loads, no runs
     # As text: a Python datetime literal would pass through the time zones.
@@ -77,30 +77,38 @@ def replay_history(raw: DataFrame, history: DataFrame, loads: DataFrame, check:
 
     # Staged state of each key at each run it is seen: the starting raw table's
     # staged row at the first run (priority 0), and each load's row (priority 1).
-    base = S.stage(raw).select(
-        *schemas.STAGED_COLUMNS, first.alias("_run"), F.lit(0).alias("_prio"), F.lit(True).alias("_usable")
+    base = S.stage(raw, along=schemas.KEY).select(
+        *schemas.STAGED_COLUMNS, first.alias("_run"), F.lit(0).alias("_prio"), F.lit(True).alias("_usable"), F.lit(0).alias("_filled")
     )
-    loaded = S.to_staged(rows.withColumn("_usable", is_usable()), "_usable").select(
-        *schemas.STAGED_COLUMNS, F.col("ingested_at").alias("_run"), F.lit(1).alias("_prio"), "_usable"
+    # Which values staging fills in: rows that differ only there are different rows.
+    filled = sum(F.col(c).isNull().cast("int") * 2**i for i, c in enumerate(("temperature_mean", "precipitation_sum", "precipitation_hours")))
+    rows = loads.repartition(*schemas.KEY).select(*schemas.RAW_COLUMNS, is_usable().alias("_usable"), filled.alias("_filled"))
+    loaded = S.to_staged(rows, "_usable", "_filled").select(
+        *schemas.STAGED_COLUMNS, F.col("ingested_at").alias("_run"), F.lit(1).alias("_prio"), "_usable", "_filled"
     )
     events = base.unionByName(loaded).withColumn("_side", F.lit(1))
 
-    hist = history.select(*schemas.HISTORY_COLUMNS).withColumn("_side", F.lit(0))
-    for c in ("_run", "_prio", "_usable"):
+    history = history.select(*schemas.HISTORY_COLUMNS)
+    hist = history.where("valid_to IS NULL").repartition(*schemas.KEY).withColumn("_side", F.lit(0))
+    for c in ("_run", "_prio", "_usable", "_filled"):
         hist = hist.withColumn(c, F.lit(None).cast(events.schema[c].dataType))
     for c in ("scd_id", "updated_at", "valid_from", "valid_to"):
         events = events.withColumn(c, F.lit(None).cast(schemas.HISTORY[c].dataType))
     both = hist.unionByName(events)
 
-    key = Window.partitionBy("weather_id")
+    key = Window.partitionBy(*schemas.KEY)
     order = key.orderBy("_side", "_run", "_prio")
     # The starting raw row is superseded by a load row at the same (first) run.
     superseded = (F.col("_side") == 1) & (F.col("_prio") == 0) & (F.lead("_run").over(order) == F.col("_run"))
-    present = (
-        both.withColumn("_superseded", F.coalesce(superseded, F.lit(False)))
-        .filter(~F.col("_superseded") & ((F.col("_side") == 0) | F.col("_usable")))
-        .drop("_superseded")
-    )
+    # Rows of one load and key follow each other: each must repeat the one before, and only the first counts.
+    row = F.struct("_filled", *schemas.STAGED_COLUMNS)
+    again = (F.col("_prio") == 1) & (F.lag("_prio").over(order) == 1) & (F.lag("_run").over(order) == F.col("_run"))
+    seen = both.select("*", superseded.alias("_superseded"), again.alias("_again"), F.lag(row).over(order).alias("_row_before"))
+    again = F.coalesce("_again", F.lit(False))
+    again = L.fail_on_conflict(again & ~row.eqNullSafe(F.col("_row_before")), again)
+    present = seen.filter(
+        ~again & ~F.coalesce("_superseded", F.lit(False)) & ((F.col("_side") == 0) | F.col("_usable"))
+    ).drop("_superseded", "_again", "_row_before")
 
     vals = F.struct(*TRACKED)
     is_open = (F.col("_side") == 0) & F.col("valid_to").isNull()
@@ -128,7 +136,7 @@ def replay_history(raw: DataFrame, history: DataFrame, loads: DataFrame, check:
     next_new = F.lead("_run").over(order)
     new = F.col("_side") == 1
     run_text = F.col("_run").cast("string")
-    return changed.select(
+    current = changed.select(
         *schemas.STAGED_COLUMNS,
         F.when(new, F.md5(F.concat_ws("|", F.col("weather_id"), run_text))).otherwise(F.col("scd_id")).alias("scd_id"),
         F.when(new, F.col("_run")).otherwise(F.col("updated_at")).alias("updated_at"),
@@ -138,6 +146,7 @@ def replay_history(raw: DataFrame, history: DataFrame, loads: DataFrame, check:
         .otherwise(F.col("valid_to"))
         .alias("valid_to"),
     )
+    return current.unionByName(history.where("valid_to IS NOT NULL"))
 
 
 def load_days(loads: DataFrame) -> list:

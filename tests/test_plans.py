@@ -75,6 +75,11 @@ def test_upsert_and_staging_shuffle_the_raw_table_once(spark, folder):
     assert _exchanges(_plan(M.daily_metrics(S.stage(L.upsert(read_raw(spark, folder), latest))))) == 2
 
 
+def test_replay_shuffles_each_table_once(spark, folder):
+    plan = _plan(R.replay_history(read_raw(spark, folder), read_history(spark, folder), read_loads(spark, folder), check=False))
+    assert _exchanges(plan) == 3
+
+
 def test_dashboard_city_filter_reaches_the_scan(spark, folder):
     plan = D.dashboard_slice_job(spark, folder)._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
