@@ -82,7 +82,13 @@ def tail_metrics(context: DataFrame, carry: DataFrame, tail_staged: DataFrame, b
 
 
 def refresh_metrics(existing: DataFrame, raw: DataFrame, loads: DataFrame) -> DataFrame:
-    """The metrics of ``raw`` from ``existing`` (the metrics before ``loads`` were applied).
+    """The metrics of ``raw`` from ``existing`` (the metrics before ``loads`` were applied)."""
+    kept, tail = refreshed_metrics(existing, raw, loads)
+    return kept.unionByName(tail)
+
+
+def refreshed_metrics(existing: DataFrame, raw: DataFrame, loads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows of ``existing`` that stay, recomputed rows): together the metrics of ``raw``, after ``loads`` were applied.
 
     Only each touched city's tail, from the earliest day the loads carry, is
     recomputed; every other row is kept as it was.
@@ -96,4 +102,4 @@ def refresh_metrics(existing: DataFrame, raw: DataFrame, loads: DataFrame) -> Da
         .filter(F.col("_from").isNull() | (F.col("weather_date") < F.col("_from")))
         .select(*schemas.METRICS_COLUMNS)
     )
-    return kept.unionByName(tail.select(*schemas.METRICS_COLUMNS))
+    return kept, tail.select(*schemas.METRICS_COLUMNS)

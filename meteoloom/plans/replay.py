@@ -44,15 +44,18 @@ def refresh_metrics_incrementally(raw: PartedTable, metrics: PartedTable, loads:
     the dry spell running into the tail carried over (``operators.tails``).
     """
     touched = raw.parts_of(loads)
-    raw.replace(L.upsert_loads(raw.read(touched), loads, keep=raw.wh.publish), touched)
-    return metrics.replace(T.refresh_metrics(metrics.read(touched), raw.read(touched), loads), touched)
+    raw.replace(L.upsert_loads(raw.read(touched), loads), touched)
+    kept, tail = T.refreshed_metrics(metrics.read(touched), raw.read(touched), loads)
+    # The kept rows are read part by part; only the others have to be brought to their parts.
+    return metrics.replace(kept.unionByName(metrics.gathered(tail)), touched, gather=False)
 
 
 def incremental_metrics_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = new_workspace(spark, "incremental_metrics_refresh")
     raw = PartedTable(wh, "weather_raw", schemas.RAW, by_city())
     metrics = PartedTable(wh, "daily_metrics", schemas.METRICS, by_city())
-    metrics.replace(M.daily_metrics(S.stage(raw.replace(read_raw(spark, folder)))))
+    parted = raw.replace(read_raw(spark, folder)).withColumn("part", raw.part)
+    metrics.replace(M.daily_metrics(S.stage(parted, "part", along=()), by=("part", "city")), gather=False)
     return refresh_metrics_incrementally(raw, metrics, conform_batch(read_loads(spark, folder)))
 
 

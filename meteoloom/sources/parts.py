@@ -49,14 +49,20 @@ class PartedTable:
             return self.wh.spark.createDataFrame([], self.schema)
         return self.wh.spark.read.schema(self.schema).parquet(*folders)
 
-    def replace(self, rows: DataFrame, parts: set[int] | None = None) -> DataFrame:
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled so that each part lies in few tasks; a part much larger than the others is still split."""
+        return rows.select(*self.schema.names, self.part.alias("_part")).hint("rebalance", "_part").drop("_part")
+
+    def replace(self, rows: DataFrame, parts: set[int] | None = None, gather: bool = True) -> DataFrame:
         """Put ``rows`` in place of the given parts, or of the whole table, and return the table.
 
         Rows of any other part are an error, and the table then stays as it was.
+        Without ``gather`` the rows are written where they are, one file for
+        each part in a task; this saves a shuffle of rows that lie by part already.
         """
         spark, path = self.wh.spark, self.wh.fresh_path(self.name, "parts")
-        # Rebalancing gives each part few files and still splits a part that is much larger than the others.
-        rows.select(*self.schema.names, self.part.alias("_part")).hint("rebalance", "_part").write.partitionBy("_part").parquet(path)
+        rows = self.gathered(rows) if gather else rows
+        rows.select(*self.schema.names, self.part.alias("_part")).write.partitionBy("_part").parquet(path)
         written = {row[0] for row in spark.read.schema("_part int").parquet(path).distinct().collect()}
         if parts is not None and not written <= parts:
             raise ValueError(f"rows of parts {sorted(written - parts)} are not among those to replace")

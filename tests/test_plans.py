@@ -99,3 +99,11 @@ def test_classifier_trains_on_cached_examples(spark, folder, monkeypatch):
     models.dry_day_classifier_job(spark, folder)
     rows, cached = seen[0]
     assert cached and not rows.storageLevel.useMemory
+
+
+def test_rows_in_parts_are_written_without_another_shuffle(spark):
+    table = PartedTable(new_workspace(spark, "parts"), "numbers", spark.createDataFrame([], "city string, n int").schema, by_city(4))
+    rows = spark.createDataFrame([(f"city {i}", i) for i in range(20)], "city string, n int").coalesce(1)
+    found = table.replace(rows, gather=False)
+    assert sorted(found.collect()) == sorted(rows.collect())
+    assert len(found.inputFiles()) == len(table.folders())
