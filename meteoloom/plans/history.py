@@ -141,6 +141,7 @@ def gated_refresh(wh: Warehouse, raw: DataFrame, history: DataFrame, run_ts: str
         built["history"] = snapshot_run(wh, history, built["staged"], run_ts)
     else:
         built["history"] = history
+    built["staged"].unpersist()
     built["failed_checks"] = failed
     return built
 

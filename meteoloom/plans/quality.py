@@ -102,9 +102,10 @@ def rebuild_and_check(wh: Warehouse, raw: DataFrame) -> dict[str, DataFrame]:
 
     Each check reads the table it is about: the staged view, and the metrics
     and summary as published, so the windows run once. The check results are
-    published too.
+    published too. The staged rows stay cached, because a history run reads them
+    next; the caller calls ``unpersist`` on them in the end.
     """
-    staged = wh.view(S.stage(raw), "staged_weather")
+    staged = wh.view(S.stage(raw), "staged_weather").persist()
     metrics = wh.publish(M.daily_metrics(staged), "daily_metrics")
     summary = wh.publish(Y.location_summary(metrics), "location_summary")
     results = wh.publish(C.run_checks(staged, metrics, summary), "check_results")
@@ -113,7 +114,9 @@ def rebuild_and_check(wh: Warehouse, raw: DataFrame) -> dict[str, DataFrame]:
 
 def run_checks_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = new_workspace(spark, "run_checks")
-    return rebuild_and_check(wh, read_raw(spark, folder))["checks"]
+    built = rebuild_and_check(wh, read_raw(spark, folder))
+    built["staged"].unpersist()
+    return built["checks"]
 
 
 def check_history_integrity_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,13 +37,14 @@ def run_day(wh: Warehouse, payloads: DataFrame, run_at: datetime.datetime) -> tu
     reasons = [reason for found in failed.collect() for reason in found["reasons"]]
     failed_checks, extended = None, False
     if not reasons:
-        raw = wh.publish(L.upsert_loads(wh.table("weather_raw"), rows, keep=wh.publish), "weather_raw")
+        raw = wh.publish(L.upsert_loads(wh.table("weather_raw"), rows), "weather_raw")
         built, history = rebuild_and_check(wh, raw), wh.table("forecast_history")
         failed_checks = built["checks"].where("NOT passed").count()
         extended = failed_checks == 0
         transform_at = run_at + TRANSFORM_AFTER
         if extended and (H.latest_start(history) or datetime.datetime.min) < transform_at:
             snapshot_run(wh, history, built["staged"], str(transform_at))
+        built["staged"].unpersist()
     sizes = [wh.table("weather_raw").count(), wh.table("location_summary").count(), wh.table("forecast_history").select("weather_id").distinct().count()]
     return run_at, not reasons, failed_checks, extended, *sizes, reasons
 

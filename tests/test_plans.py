@@ -93,6 +93,12 @@ def test_scans_read_only_needed_columns(spark, folder):
     assert re.search(r"ReadSchema: struct<city:string,ingested_at:timestamp_ntz>", plan)
 
 
+def test_checks_leave_the_staged_rows_cached_for_the_history(spark, folder):
+    staged = quality.rebuild_and_check(new_workspace(spark, "cached"), read_raw(spark, folder).limit(100))["staged"]
+    assert staged.storageLevel.useMemory
+    staged.unpersist()
+
+
 def test_classifier_trains_on_cached_examples(spark, folder, monkeypatch):
     train, seen = models.Mo.train_dry_day_classifier, []
     monkeypatch.setattr(models.Mo, "train_dry_day_classifier", lambda rows: seen.append((rows, rows.storageLevel.useMemory)) or train(rows))
