@@ -7,10 +7,9 @@ Precipitation hours, coordinates and load time are stored but not tracked,
 so they go stale inside a version. A key that leaves the staged rows stays
 open.
 
-Comparison and the new history are one shuffle: history and staged rows are
-unioned, partitioned by ``weather_id``, and a handful of whole-key window
-aggregates decide each key's fate. A key holds a few versions, so those
-partitions are tiny even when one city is loaded far more often than others.
+Open versions are shuffled by city, as the staged rows already are, and a
+handful of window aggregates over each city's keys decide their fate. Closed versions never change again, so they
+pass by without a shuffle, however long the history grows.
 """
 
 from __future__ import annotations
@@ -29,25 +28,23 @@ def _ts(value: str) -> Column:
 
 
 def _compared(history: DataFrame, staged: DataFrame) -> DataFrame:
-    """History and staged rows of each key side by side, with the key's verdict.
+    """Open versions and staged rows of each key side by side, with the key's verdict.
 
-    Adds ``_side`` (0 history, 1 staged), ``_open`` (an open history version),
-    ``_open_versions`` and ``_changed`` (the staged row must open a version).
+    Adds ``_side`` (0 history, 1 staged), ``_open_versions`` and ``_changed`` (the staged row must open a version).
     """
-    h = history.select(*schemas.HISTORY_COLUMNS).withColumn("_side", F.lit(0))
+    h = history.select(*schemas.HISTORY_COLUMNS).where("valid_to IS NULL").repartition("city").withColumn("_side", F.lit(0))
     s = staged.select(*schemas.STAGED_COLUMNS)
     for c in ("scd_id", "updated_at", "valid_from", "valid_to"):
         s = s.withColumn(c, F.lit(None).cast(schemas.HISTORY[c].dataType))
     s = s.withColumn("_side", F.lit(1))
     both = h.unionByName(s)
 
-    key = Window.partitionBy("weather_id")
-    is_open = (F.col("_side") == 0) & F.col("valid_to").isNull()
+    key = Window.partitionBy("city", "weather_id")
+    is_open = F.col("_side") == 0
     staged_vals = F.first(F.when(F.col("_side") == 1, F.struct(*TRACKED)), ignorenulls=True).over(key)
     differs = is_open & ~F.struct(*TRACKED).eqNullSafe(staged_vals)
     with_flags = both.select(
         "*",
-        is_open.alias("_open"),
         F.count_if(is_open).over(key).alias("_open_versions"),
         F.max(F.col("_side")).over(key).alias("_has_staged"),
         F.max(differs.cast("int")).over(key).alias("_any_differs"),
@@ -91,17 +88,17 @@ def apply_snapshot(history: DataFrame, staged: DataFrame, run_ts: str, check: bo
             raise ValueError(f"run time {run_ts} is not after the latest version start {last}")
     cmp = _compared(history, staged)
     run = _ts(run_ts)
-    closed = F.when((F.col("_side") == 0) & F.col("_open") & F.col("_changed"), run).otherwise(F.col("valid_to"))
     new = F.col("_side") == 1
-    return cmp.filter((F.col("_side") == 0) | F.col("_changed")).select(
+    current = cmp.filter((F.col("_side") == 0) | F.col("_changed")).select(
         *schemas.STAGED_COLUMNS,
         F.when(new, F.md5(F.concat_ws("|", F.col("weather_id"), run.cast("string"))))
         .otherwise(F.col("scd_id"))
         .alias("scd_id"),
         F.when(new, run).otherwise(F.col("updated_at")).alias("updated_at"),
         F.when(new, run).otherwise(F.col("valid_from")).alias("valid_from"),
-        F.when(new, F.lit(None).cast("timestamp_ntz")).otherwise(closed).alias("valid_to"),
+        F.when(~new & F.col("_changed"), run).alias("valid_to"),
     )
+    return current.unionByName(history.select(*schemas.HISTORY_COLUMNS).where("valid_to IS NOT NULL"))
 
 
 def _normal(ts: str) -> str:

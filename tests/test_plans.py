@@ -60,8 +60,8 @@ def test_core_plans_run_on_the_jvm(spark, folder, build):
 
 def test_snapshot_is_one_shuffle_by_key_over_history_and_staged(spark, folder):
     plan = _plan(H.apply_snapshot(read_history(spark, folder), S.stage(read_raw(spark, folder)), "2026-03-02 06:10:00", check=False))
-    assert "hashpartitioning(weather_id" in plan
-    # Staging contributes its own shuffle; the comparison adds exactly one.
+    assert len(re.findall(r"hashpartitioning\(city#\d+, \d+\)", plan)) == 2
+    # Staging contributes its own shuffle; the comparison adds exactly one, of the open versions.
     assert _exchanges(plan) == 2
 
 
