@@ -80,6 +80,11 @@ def test_replay_shuffles_each_table_once(spark, folder):
     assert _exchanges(plan) == 3
 
 
+def test_no_fetch_run_is_gathered_in_one_task(spark, folder):
+    rows, _ = P.good_loads(read_payloads(spark, folder))
+    assert not re.search(r"hashpartitioning\(ingested_at#\d+, \d+\)", _plan(rows))
+
+
 def test_dashboard_city_filter_reaches_the_scan(spark, folder):
     plan = D.dashboard_slice_job(spark, folder)._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
