@@ -85,6 +85,12 @@ def test_no_fetch_run_is_gathered_in_one_task(spark, folder):
     assert not re.search(r"hashpartitioning\(ingested_at#\d+, \d+\)", _plan(rows))
 
 
+def test_conflicting_rows_are_found_with_one_shuffle_of_the_days(spark, folder):
+    plan = _plan(P.conflicting_runs(P.flattened_with_reasons(read_payloads(spark, folder))[0]))
+    # The other one is of the places found.
+    assert _exchanges(plan) <= 2
+
+
 def test_dashboard_city_filter_reaches_the_scan(spark, folder):
     plan = D.dashboard_slice_job(spark, folder)._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
