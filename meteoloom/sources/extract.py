@@ -34,6 +34,9 @@ CSV_OPTIONS = {
 }
 
 # Reading takes a value for absent fields that no text has; by default a quoted empty field would be NULL too.
+#: A file with line breaks inside fields is read by one task, so no file may grow with the table.
+ROWS_PER_FILE = 500_000
+
 READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0000", "emptyValue": ""}
 
 
@@ -41,7 +44,7 @@ def export_extract(df: DataFrame, folder: str, schema: T.StructType) -> DataFram
     """Replace the extract in ``folder`` by ``df`` and return it read back with ``schema``."""
     versions = committed_folders(df.sparkSession, f"{folder}/extract-*")
     number = int(versions[-1].rsplit("/", 1)[1].split("-")[1]) + 1 if versions else 1
-    df.select(*schema.names).write.options(**CSV_OPTIONS).csv(f"{folder}/extract-{number:010d}-{uuid.uuid4().hex}")
+    df.select(*schema.names).write.options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(f"{folder}/extract-{number:010d}-{uuid.uuid4().hex}")
     return read_extract(df.sparkSession, folder, schema)
 
 

@@ -10,6 +10,7 @@ from meteoloom.operators import metrics as M
 from meteoloom.operators import staging as S
 from meteoloom.plans.replay import refresh_metrics_incrementally
 from meteoloom.sources.extract import export_extract, read_extract
+from meteoloom.sources import extract
 from meteoloom.sources.parts import PartedTable, by_city
 from meteoloom.sources.publish import Warehouse
 from tests.helpers import assert_same_rows
@@ -91,3 +92,11 @@ def test_a_load_of_one_city_rewrites_only_its_part(spark):
     again = PartedTable(Warehouse(spark, wh.root, "t_parts_again"), "raw", schemas.RAW, by_city(8))
     assert again.read().where("ingested_at = '2026-03-02 00:00:00'").count() == 21
     assert again.read().count() == 480
+
+
+def test_extract_files_stay_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extract, "ROWS_PER_FILE", 3)
+    rows = spark.range(10).coalesce(1)
+    found = extract.export_extract(rows, str(tmp_path), rows.schema)
+    assert sorted(r.id for r in found.collect()) == list(range(10))
+    assert len(found.inputFiles()) == 4
