@@ -6,13 +6,12 @@ chosen, so an older usable row beats a newer row that has no temperature.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoloom import schemas
 from meteoloom.functions import is_usable, weather_id
 
-
 def usable_rows(raw: DataFrame) -> DataFrame:
     """Rows with a mean, or with both a maximum and a minimum."""
     return raw.filter(is_usable())
@@ -65,6 +64,11 @@ def stage(raw: DataFrame, *extra: str, along: tuple = ("city",)) -> DataFrame:
     return to_staged(latest, *extra)
 
 
+def filled_mean() -> Column:
+    """The mean, or else the middle of maximum and minimum; a row without it is not usable."""
+    return F.coalesce(F.col("temperature_mean"), (F.col("temperature_max") + F.col("temperature_min")) / 2)
+
+
 def to_staged(rows: DataFrame, *extra: str) -> DataFrame:
     """Raw rows in staged form: id, filled mean, zero-filled precipitation, renamed wind."""
     return rows.select(
@@ -76,9 +80,7 @@ def to_staged(rows: DataFrame, *extra: str) -> DataFrame:
         "weather_date",
         "temperature_max",
         "temperature_min",
-        F.coalesce(
-            F.col("temperature_mean"), (F.col("temperature_max") + F.col("temperature_min")) / 2
-        ).alias("temperature_mean"),
+        filled_mean().alias("temperature_mean"),
         F.coalesce(F.col("precipitation_sum"), F.lit(0.0)).alias("precipitation_mm"),
         F.coalesce(F.col("precipitation_hours"), F.lit(0.0)).alias("precipitation_hours"),
         F.col("wind_speed_max").alias("wind_speed_max_kmh"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoloom import schemas
 from meteoloom.operators import loads as L
 from meteoloom.operators import metrics as M
 from meteoloom.operators import models as Mo
@@ -19,8 +20,22 @@ def seasonal_temperature_model_job(spark: SparkSession, folder: str) -> DataFram
 
 def latest_staged(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows after the landed loads; of two disagreeing rows in one load, one counts instead of stopping the job."""
-    loads = conform_batch(read_loads(spark, folder))
-    return S.stage(L.upsert(read_raw(spark, folder), L.latest_per_key(loads, strict=False)))
+    return _merged(read_raw(spark, folder), conform_batch(read_loads(spark, folder)))
+
+
+def _merged(raw: DataFrame, loads: DataFrame) -> DataFrame:
+    return S.stage(L.upsert(raw, L.latest_per_key(loads, strict=False)))
+
+
+def observed_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+    """City, day and mean temperature of the observed rows of ``latest_staged``.
+
+    Means are filled before tables are merged, so no other measure is shuffled.
+    """
+    narrow = {c: F.lit(None).cast("double") for c in ("latitude", "longitude", *schemas.RAW_MEASURES)} | {"temperature_mean": S.filled_mean()}
+    tables = read_raw(spark, folder), conform_batch(read_loads(spark, folder))
+    staged = _merged(*(table.withColumns(narrow) for table in tables))
+    return staged.where("is_forecast = false").select("city", "weather_date", "temperature_mean", "is_forecast")
 
 
 def observed_later(spark: SparkSession, folder: str, column: str) -> DataFrame:
@@ -36,7 +51,7 @@ def temperature_forecast_model_job(spark: SparkSession, folder: str) -> DataFram
     its mean absolute error per lead time as ``temperature_forecast_errors``.
     """
     wh = new_workspace(spark, "temperature_forecast_model")
-    observed = wh.publish(latest_staged(spark, folder).where("is_forecast = false"), "observed_days")
+    observed = wh.publish(observed_temperatures(spark, folder), "observed_days")
     curves, weights = Mo.train_temperature_forecast(observed)
     curves, weights = wh.publish(curves, "temperature_curves"), wh.publish(weights, "temperature_weights")
     later = observed_later(spark, folder, "temperature_mean").withColumnRenamed("observed", "observed_mean")

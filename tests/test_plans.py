@@ -110,6 +110,11 @@ def test_checks_leave_the_staged_rows_cached_for_the_history(spark, folder):
     staged.unpersist()
 
 
+def test_temperature_model_reads_no_other_measures(spark, folder):
+    plan = _plan(models.observed_temperatures(spark, folder))
+    assert "temperature_mean" in plan and not re.search(r"ReadSchema: [^\n]*(precipitation|wind|latitude)", plan)
+
+
 def test_classifier_trains_on_cached_examples(spark, folder, monkeypatch):
     train, seen = models.Mo.train_dry_day_classifier, []
     monkeypatch.setattr(models.Mo, "train_dry_day_classifier", lambda rows: seen.append((rows, rows.storageLevel.useMemory)) or train(rows))
