@@ -27,12 +27,12 @@ def _ts(value: str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def _compared(history: DataFrame, staged: DataFrame) -> DataFrame:
+def _compared(history: DataFrame, staged: DataFrame, tasks: int | None = None) -> DataFrame:
     """Open versions and staged rows of each key side by side, with the key's verdict.
 
     Adds ``_side`` (0 history, 1 staged), ``_open_versions`` and ``_changed`` (the staged row must open a version).
     """
-    h = history.select(*schemas.HISTORY_COLUMNS).where("valid_to IS NULL").repartition("city").withColumn("_side", F.lit(0))
+    h = history.select(*schemas.HISTORY_COLUMNS).where("valid_to IS NULL").repartition(*[tasks] * bool(tasks), "city").withColumn("_side", F.lit(0))
     s = staged.select(*schemas.STAGED_COLUMNS)
     for c in ("scd_id", "updated_at", "valid_from", "valid_to"):
         s = s.withColumn(c, F.lit(None).cast(schemas.HISTORY[c].dataType))
@@ -74,19 +74,20 @@ def latest_start(history: DataFrame):
     return history.agg(F.max("valid_from").alias("m")).collect()[0]["m"]
 
 
-def apply_snapshot(history: DataFrame, staged: DataFrame, run_ts: str, check: bool = True) -> DataFrame:
+def apply_snapshot(history: DataFrame, staged: DataFrame, run_ts: str, check: bool = True, tasks: int | None = None) -> DataFrame:
     """The whole new history after one run at ``run_ts``.
 
     Changed keys get every open version closed at ``run_ts`` and one new
     version opened; all other rows stay as they were. The version id is the
     MD5 of the key and the run time, unique because a key opens at most one
     version per run. ``run_ts`` must be later than every existing start.
+    ``tasks`` is what the rows were staged with, so that they need not move again.
     """
     if check:
         last = latest_start(history)
         if last is not None and str(last) >= _normal(run_ts):
             raise ValueError(f"run time {run_ts} is not after the latest version start {last}")
-    cmp = _compared(history, staged)
+    cmp = _compared(history, staged, tasks)
     run = _ts(run_ts)
     new = F.col("_side") == 1
     current = cmp.filter((F.col("_side") == 0) | F.col("_changed")).select(

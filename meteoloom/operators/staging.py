@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from meteoloom import schemas
 from meteoloom.functions import is_usable, weather_id
 
+ROWS_PER_TASK = 500_000
+
+
 def usable_rows(raw: DataFrame) -> DataFrame:
     """Rows with a mean, or with both a maximum and a minimum."""
     return raw.filter(is_usable())
@@ -49,18 +52,27 @@ def keep_latest(df: DataFrame, keys: list[str], order: str = "ingested_at") -> D
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def stage(raw: DataFrame, *extra: str, along: tuple = ("city",)) -> DataFrame:
+def tasks_for(raw: DataFrame) -> int | None:
+    """How many tasks shall hold the staged rows of a large table, or None where the session's own number will do.
+
+    Staged rows that are cached keep their number of tasks, so it has to grow with the table.
+    """
+    tasks = -(-raw.count() // ROWS_PER_TASK)
+    return tasks if tasks > int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def stage(raw: DataFrame, *extra: str, along: tuple = ("city",), tasks: int | None = None) -> DataFrame:
     """The staged view: usable, newest per (city, day), keyed, filled, renamed.
 
     ``extra`` columns (such as an as-of date) lead the key, so several
     versions of the raw table are staged at once. The rows are shuffled on
-    ``extra`` and ``along``; all rows of a city must agree in ``along``.
+    ``extra`` and ``along``, to ``tasks`` tasks if given; all rows of a city must agree in ``along``.
     """
     usable = usable_rows(raw.select(*extra, *schemas.RAW_COLUMNS))
     # A raw table holds few copies of a key, so its rows travel once, by city:
     # the pick and all per-city windows downstream share that shuffle and its
     # sort, and no unshuffled file is sorted whole.
-    latest = keep_latest(usable.repartition(*extra, *along), [*extra, *schemas.KEY])
+    latest = keep_latest(usable.repartition(*[tasks] * bool(tasks), *extra, *along), [*extra, *schemas.KEY])
     return to_staged(latest, *extra)
 
 

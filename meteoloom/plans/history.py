@@ -116,9 +116,9 @@ def forecast_to_observed_flips_job(spark: SparkSession, folder: str) -> DataFram
     return H.forecast_to_observed_flips(read_history(spark, folder))
 
 
-def snapshot_run(wh: Warehouse, history: DataFrame, staged: DataFrame, run_ts: str) -> DataFrame:
+def snapshot_run(wh: Warehouse, history: DataFrame, staged: DataFrame, run_ts: str, tasks: int | None = None) -> DataFrame:
     """One snapshot run: the whole new history, published all or nothing."""
-    return wh.publish(H.apply_snapshot(history, staged, run_ts), "forecast_history")
+    return wh.publish(H.apply_snapshot(history, staged, run_ts, tasks=tasks), "forecast_history")
 
 
 def snapshot_history_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +138,7 @@ def gated_refresh(wh: Warehouse, raw: DataFrame, history: DataFrame, run_ts: str
     built = rebuild_and_check(wh, raw)
     failed = built["checks"].filter("not passed").count()
     if failed == 0:
-        built["history"] = snapshot_run(wh, history, built["staged"], run_ts)
+        built["history"] = snapshot_run(wh, history, built["staged"], run_ts, built["tasks"])
     else:
         built["history"] = history
     built["staged"].unpersist()

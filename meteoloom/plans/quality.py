@@ -103,13 +103,14 @@ def rebuild_and_check(wh: Warehouse, raw: DataFrame) -> dict[str, DataFrame]:
     Each check reads the table it is about: the staged view, and the metrics
     and summary as published, so the windows run once. The check results are
     published too. The staged rows stay cached, because a history run reads them
-    next; the caller calls ``unpersist`` on them in the end.
+    next, with ``tasks``; the caller calls ``unpersist`` on them in the end.
     """
-    staged = wh.view(S.stage(raw), "staged_weather").persist()
+    tasks = S.tasks_for(raw)
+    staged = wh.view(S.stage(raw, tasks=tasks), "staged_weather").persist()
     metrics = wh.publish(M.daily_metrics(staged), "daily_metrics")
     summary = wh.publish(Y.location_summary(metrics), "location_summary")
     results = wh.publish(C.run_checks(staged, metrics, summary), "check_results")
-    return {"staged": staged, "metrics": metrics, "summary": summary, "checks": results}
+    return {"staged": staged, "metrics": metrics, "summary": summary, "checks": results, "tasks": tasks}
 
 
 def run_checks_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,7 @@ def run_day(wh: Warehouse, payloads: DataFrame, run_at: datetime.datetime) -> tu
         extended = failed_checks == 0
         transform_at = run_at + TRANSFORM_AFTER
         if extended and (H.latest_start(history) or datetime.datetime.min) < transform_at:
-            snapshot_run(wh, history, built["staged"], str(transform_at))
+            snapshot_run(wh, history, built["staged"], str(transform_at), built["tasks"])
         built["staged"].unpersist()
     sizes = [wh.table("weather_raw").count(), wh.table("location_summary").count(), wh.table("forecast_history").select("weather_id").distinct().count()]
     return run_at, not reasons, failed_checks, extended, *sizes, reasons

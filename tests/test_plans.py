@@ -110,6 +110,17 @@ def test_checks_leave_the_staged_rows_cached_for_the_history(spark, folder):
     staged.unpersist()
 
 
+def test_staged_rows_spread_over_more_tasks_as_they_grow(spark, folder, monkeypatch):
+    monkeypatch.setattr(S, "ROWS_PER_TASK", 10)
+    built = quality.rebuild_and_check(new_workspace(spark, "grown"), read_raw(spark, folder).limit(100))
+    assert built["staged"].rdd.getNumPartitions() == built["tasks"] == 10
+    # The history run brings the open versions to them, and shuffles nothing else.
+    plan = _plan(H.apply_snapshot(read_history(spark, folder), built["staged"], "2026-03-02 06:10:00", check=False, tasks=built["tasks"]))
+    assert len(re.findall(r"Exchange hashpartitioning\(city#\d+, 10\), REPARTITION_BY_NUM", plan.split("InMemoryRelation")[0])) == 1
+    assert not re.search(r"hashpartitioning[^\n]*ENSURE_REQUIREMENTS", plan)
+    built["staged"].unpersist()
+
+
 def test_temperature_model_reads_no_other_measures(spark, folder):
     plan = _plan(models.observed_temperatures(spark, folder))
     assert "temperature_mean" in plan and not re.search(r"ReadSchema: [^\n]*(precipitation|wind|latitude)", plan)
