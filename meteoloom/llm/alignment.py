@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from meteoloom.llm.arrays import Texts, chunks
+from meteoloom.llm.arrays import BLOCK_BYTES, Texts, chunks
 from meteoloom.llm.exchange import stored
 from meteoloom.llm.pretokens import Encoder, gather
 from meteoloom.llm.tallies import pack, pack_keys, read_replies, totals, unpack
@@ -153,7 +153,7 @@ def _align(tokenizer: str, model: bytes) -> Callable:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second, block = byte_level(tokenizer), sentence_pieces(model), TaskContext.get().partitionId() << 32
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=BLOCK_BYTES):
             texts = Texts(pa.array([" " + t if t else "" for t in batch.column("text").to_pylist()], pa.string()))
             (a, bounds_a, whole_a), (b, bounds_b, whole_b) = first.encode(texts), second.encode(texts)
             good = (whole_a & whole_b).astype(np.int64)

@@ -16,7 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21
+#: Text that a task works on at once: its arrays take some fifty times as much memory, which a worker keeps for the next task.
+CHUNK_BYTES = 1 << 19
+#: The same where each piece is stored or sent as a block of its own, and more blocks would cost more than memory.
+BLOCK_BYTES = 1 << 21
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteoloom.llm.arrays import Texts, Words, byte_set, chunks, hash_bytes, mix
+from meteoloom.llm.arrays import BLOCK_BYTES, Texts, Words, byte_set, chunks, hash_bytes, mix
 from meteoloom.llm.exchange import stored, tasks
 from meteoloom.llm.pretokens import gather
 from meteoloom.llm.tallies import pack, pack_keys, read_replies, totals, unpack
@@ -110,7 +110,7 @@ def phrase_keys(word_keys: np.ndarray, *words: np.ndarray) -> np.ndarray:
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the words of each block."""
     block = TaskContext.get().partitionId() << 32
-    for batch in chunks(batches):
+    for batch in chunks(batches, size=BLOCK_BYTES):
         texts, langs = Texts(batch.column("text")), batch.column("lang").fill_null(UNKNOWN)
         words = Words(texts, _WORD, fold=True)
         names, lang = np.unique(langs.to_numpy(zero_copy_only=False).astype(object), return_inverse=True)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meteoloom.llm.arrays import Texts, chunks
+from meteoloom.llm.arrays import BLOCK_BYTES, Texts, chunks
 from meteoloom.llm.exchange import stored, tasks
 from meteoloom.llm.pretokens import Encoder, gather
 from meteoloom.sources.publish import workspace_root
@@ -142,7 +142,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str) -> DataFrame
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, encoder, writer, rows, total = TaskContext.get().partitionId(), None, None, [], 0
         path = f"{folder}/{part:06d}-{uuid.uuid4().hex}.zst"
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=BLOCK_BYTES):
             if writer is None:
                 encoder = library_encoder(tokenizer.value)
                 writer = SeekableWriter(_open(path)[0].open_output_stream(_open(path)[1], compression=None))

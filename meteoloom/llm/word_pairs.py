@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoloom.llm.arrays import ALPHANUMERIC, Texts, Words, chunks, hash_bytes, mix
+from meteoloom.llm.arrays import ALPHANUMERIC, BLOCK_BYTES, Texts, Words, chunks, hash_bytes, mix
 from meteoloom.llm.exchange import tasks
 from meteoloom.llm.tallies import deal, pack, pack_keys, sums_of, unpack, unpack_keys
 
@@ -63,6 +63,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield stated()
 
 
+def dealt_words(docs: DataFrame, buckets: int) -> DataFrame:
+    """First words and their counts, dealt out by ranges of keys.
+
+    Counting and dealing are one Python step: as two, each would hold a worker process of its own in every running task.
+    """
+    return docs.select("lang", "text").mapInArrow(
+        lambda batches: deal(buckets)(_count(batches)), "block long, bucket int, keys binary, counts binary"
+    )
+
+
 def common_words(docs: DataFrame, most: int = COMMON_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Ascending keys of the most frequent first words, and their counts; at most ``most``, each range of keys giving its share."""
     n = tasks(docs.sparkSession)
@@ -72,8 +82,7 @@ def common_words(docs: DataFrame, most: int = COMMON_WORDS) -> tuple[np.ndarray,
         best = np.lexsort((keys, -sums))[: most // n]
         return pa.table({"key": keys[best].view(np.int64), "n": sums[best]})
 
-    counted = docs.select("lang", "text").mapInArrow(_count, "block long, keys binary, counts binary")
-    found = counted.mapInArrow(deal(n), "block long, bucket int, keys binary, counts binary").groupBy("bucket").applyInArrow(top, "key long, n long").toArrow()
+    found = dealt_words(docs, n).groupBy("bucket").applyInArrow(top, "key long, n long").toArrow()
     keys, counts = (found.column(c).to_numpy() for c in ("key", "n"))
     order = np.argsort(keys.view(np.uint64))
     return keys.view(np.uint64)[order], counts[order]
@@ -84,7 +93,7 @@ def _send(buckets: int, common):
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, totals = common.value
-        small = (batch.slice(at, MOST_TEXTS) for batch in chunks(batches) for at in range(0, len(batch), MOST_TEXTS))
+        small = (batch.slice(at, MOST_TEXTS) for batch in chunks(batches, size=BLOCK_BYTES) for at in range(0, len(batch), MOST_TEXTS))
         for number, batch in enumerate(small):
             text_of, heads, pairs = _pairs(batch)
             words, word = np.unique(heads, return_inverse=True)
